@@ -1,0 +1,106 @@
+"""Table schemas shared by the jobs."""
+
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+# Typed sales rows, bound by position in a CSV line.
+SALES = StructType(
+    [
+        StructField("date", DateType()),
+        StructField("store", IntegerType()),
+        StructField("item", IntegerType()),
+        StructField("sales", IntegerType()),
+    ]
+)
+
+# The column names a sales CSV header is expected to carry, in order.
+SALES_COLUMNS = ("date", "store", "item", "sales")
+
+# Parsed sales feed, one row per CSV data line of a loaded file.
+SALES_FEED = StructType(
+    SALES.fields
+    + [
+        StructField("source_file", StringType()),
+        StructField("loaded_at", TimestampType()),
+    ]
+)
+
+# Raw CSV uploads, one row per text line.
+SALES_CSV_LINES = StructType(
+    [
+        StructField("source_file", StringType()),
+        StructField("line_no", LongType()),
+        StructField("line", StringType()),
+    ]
+)
+
+# Camera folder contents, the layout of Spark's binaryFile source plus a path.
+FRAME_FILES = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("modified_at", TimestampType()),
+        StructField("length", LongType()),
+        StructField("content", BinaryType()),
+    ]
+)
+
+# Label CSV rows, one per data line of a label file.
+FRAME_LABELS = StructType(
+    [
+        StructField("label_path", StringType()),
+        StructField("folder", StringType()),
+        StructField("row_no", LongType()),
+        StructField("frame_name", StringType()),
+        StructField("count", DoubleType()),
+    ]
+)
+
+# Frames after decoding at native size.
+DECODED = StructType(
+    [
+        StructField("folder", StringType()),
+        StructField("frame_idx", LongType()),
+        StructField("file_name", StringType()),
+        StructField("mode", StringType()),
+        StructField("width", IntegerType()),
+        StructField("height", IntegerType()),
+        StructField("rgb", BinaryType()),
+    ]
+)
+
+# Frames resized to a fixed size, three 8-bit channels.
+FRAMES = StructType(
+    [
+        StructField("folder", StringType()),
+        StructField("frame_idx", LongType()),
+        StructField("file_name", StringType()),
+        StructField("width", IntegerType()),
+        StructField("height", IntegerType()),
+        StructField("rgb", BinaryType()),
+    ]
+)
+
+# The nine-field sales monitoring record.
+SALES_STATS = StructType(
+    [
+        StructField("timestamp", StringType()),
+        StructField("row_count", LongType()),
+        StructField("sales_mean", DoubleType()),
+        StructField("sales_std", DoubleType()),
+        StructField("sales_min", LongType()),
+        StructField("sales_max", LongType()),
+        StructField("date_range", ArrayType(StringType())),
+        StructField("store_count", LongType()),
+        StructField("item_count", LongType()),
+    ]
+)
