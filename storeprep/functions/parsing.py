@@ -51,3 +51,19 @@ def lenient_date(text: Column) -> Column:
     """A year-month-day text with one- or two-digit month and day on the calendar, else NULL."""
     t = F.trim(text)
     return F.when(t.rlike(LENIENT_DATE), t.try_cast("date"))
+
+
+def split_fields(line: Column) -> Column:
+    """The comma-separated fields of a line, its trailing carriage return removed; empty kept."""
+    return F.split(strip_line_end(line), ",", -1)
+
+
+def field(fields: Column, position: Column | int) -> Column:
+    """The cleaned field at 1-based ``position``; NULL when absent, empty or position < 1."""
+    pos = position if isinstance(position, Column) else F.lit(position)
+    return F.when(pos >= 1, clean_field(F.try_element_at(fields, pos)))
+
+
+def header_names(header: Column) -> Column:
+    """The names of a header line: trailing carriage return removed, trimmed, lower case."""
+    return F.transform(split_fields(header), lambda n: F.lower(F.trim(n)))
