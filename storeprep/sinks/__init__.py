@@ -12,34 +12,46 @@ def write_table(
     num_files: int | str | None = None,
     mode: str = "overwrite",
     partition_by: list[str] | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back from the files.
 
     ``num_files`` is None to keep the input's partitioning, an int for that many files (one
     shuffle, so parsing stays parallel), or ``"auto"`` for balanced files sized by adaptive
-    execution.
+    execution. ``options`` go to the Parquet writer (for example row-group limits).
     """
     out = df
     if num_files == "auto":
         out = df.hint("rebalance")
     elif num_files is not None:
         out = df.repartition(int(num_files))
-    writer = out.write.mode(mode)
+    writer = out.write.mode(mode).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+# Parquet options for tables of wide rows such as frame pixels: a reader batch never spans a
+# row group, so capping the rows per group keeps each batch a few MB instead of 4096 rows.
+WIDE_ROW_OPTIONS = {"parquet.block.row.count.limit": "64", "parquet.block.size": str(16 << 20)}
+
+
 def write_stats_json(record: DataFrame, path: str | None) -> None:
-    """Write each record row as one indented JSON object, NULL fields kept; no-op without path.
+    """Write a monitoring record as indented JSON, NULL fields kept; no-op without a path.
 
-    The path is a folder holding one text part file; read it back with the JSON reader and
-    ``multiLine``.
+    A one-row record becomes one JSON object; a record with a row per group (such as a camera
+    folder) becomes one array of objects. Records are small by construction (one row per
+    group), so they are gathered into a single document. The path is a folder holding one
+    text part file; read it back with the JSON reader and ``multiLine``.
     """
     if not path:
         return
-    text = record.select(
-        F.to_json(F.struct("*"), {"pretty": "true", "ignoreNullFields": "false"}).alias("value")
+    options = {"pretty": "true", "ignoreNullFields": "false"}
+    rows = F.collect_list(F.struct(*[F.col(c) for c in record.columns])).alias("rows")
+    text = record.agg(rows).select(
+        F.when(F.size("rows") == 1, F.to_json(F.col("rows")[0], options))
+        .otherwise(F.to_json(F.col("rows"), options))
+        .alias("value")
     )
-    text.repartition(1).write.mode("overwrite").text(path)
+    text.write.mode("overwrite").text(path)
