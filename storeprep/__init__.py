@@ -5,4 +5,12 @@ tables from a folder, write their outputs and return what they wrote. Importing
 Spark session; every function takes the caller's session or DataFrames.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside tasks (frame decoding, feature extraction) are shipped by value, so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["schemas"]

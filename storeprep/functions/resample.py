@@ -9,8 +9,6 @@ so results are exact and reproducible on any executor.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 # Fixed-point precision of the weights: 32 bits minus 8 for the sample minus 2 for headroom.
@@ -29,12 +27,22 @@ def cubic(x: np.ndarray) -> np.ndarray:
     )
 
 
-@lru_cache(maxsize=256)
 def taps(n_in: int, n_out: int) -> tuple[np.ndarray, np.ndarray]:
-    """Input indices (n_out, k) and integer weights (n_out, k) for one axis.
+    """Input indices (n_out, k) and integer weights (n_out, k) for one axis, cached per sizes.
 
     Indices beyond a window's end point at sample 0 with weight 0, so every row has k taps.
     """
+    key = (n_in, n_out)
+    if key not in _TAPS:
+        _TAPS[key] = _compute_taps(n_in, n_out)
+    return _TAPS[key]
+
+
+# Weights per (input size, output size), filled as frames of new sizes come by.
+_TAPS: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+
+
+def _compute_taps(n_in: int, n_out: int) -> tuple[np.ndarray, np.ndarray]:
     scale = n_in / n_out
     widen = max(scale, 1.0)
     support = SUPPORT * widen
