@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import complete_and_non_negative
+from .quality import utc_day
 
 # Load days of history a sales record is compared with.
 HISTORY_DAYS = 28
@@ -31,7 +32,7 @@ RESULT_COLUMNS = ("subject", "key", "metric", "value", "baseline_mean", "baselin
 def daily_sales_records(feed: DataFrame) -> DataFrame:
     """One record per load day (UTC) of the cleaned rows loaded that day."""
     kept = feed.where(complete_and_non_negative())
-    return kept.groupBy(F.to_date("loaded_at").alias("load_day")).agg(
+    return kept.groupBy(utc_day(F.col("loaded_at")).alias("load_day")).agg(
         F.count(F.lit(1)).cast("double").alias("row_count"),
         F.avg("sales").alias("sales_mean"),
         F.stddev_samp("sales").alias("sales_std"),
