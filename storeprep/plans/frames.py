@@ -269,23 +269,25 @@ def ready_folders(labels: DataFrame) -> DataFrame:
 def frame_duplicate_content(files: DataFrame) -> DataFrame:
     """Files whose bytes repeat another file's bytes, with the group's original and size.
 
-    A first pass groups only (digest, length) pairs, so content is not shuffled; the few files
-    that share a digest are then grouped by their actual bytes, which makes the result exact.
-    The original (earliest landing, then smallest path) is found by one aggregate per group and
-    joined back, so a very large group is never sorted in one task.
+    Files are identical when their SHA-256 digests and lengths are equal, so only narrow rows
+    (path, landing time, digest, length) are shuffled, never the content. The original
+    (earliest landing, then smallest path) and the group size come from one partially
+    aggregated group-by; joining them back to the members is keyed by digest, so a group
+    holding a large share of all files is split by adaptive skew handling, not sent to one task.
     """
     hashed = files.where(F.col("length") > 0).select(
         "path", "modified_at", "length", F.sha2("content", 256).alias("digest")
     )
-    shared = hashed.groupBy("digest", "length").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    candidates = join_small(hashed, shared.select("digest", "length"), ["digest", "length"], "left_semi")
-    with_bytes = candidates.join(files.select("path", "content"), "path")
-    groups = with_bytes.groupBy("content").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("modified_at", "path")).getField("path").alias("original"),
-    ).where("copies > 1")
-    members = with_bytes.select("path", "content")
-    return members.join(groups, "content").select("path", "original", F.col("copies").cast("long"))
+    groups = (
+        hashed.groupBy("digest", "length")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min(F.struct("modified_at", "path")).getField("path").alias("original"),
+        )
+        .where("copies > 1")
+    )
+    members = join_small(hashed, groups, ["digest", "length"])
+    return members.select("path", "original", F.col("copies").cast("long"))
 
 
 # Prepared frames, publishing and the gated batch.

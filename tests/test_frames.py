@@ -292,3 +292,22 @@ def test_counts_audit_and_batch(spark, scratch_dir):
     assert record["frames/store_2/cam_1"].label_mean == 0.0
     assert s1.timestamp == "2025-01-02T00:00:00.000000"
     assert spark.read.option("multiLine", "true").json(f"{scratch_dir}/stats").count() == 3
+
+
+def test_frames_batch_leaves_other_folders(spark, scratch_dir):
+    files, labels = _files(spark), _labels(spark)
+    out = f"{scratch_dir}/frames"
+    jobs.frames_batch(files, labels, out, f"{scratch_dir}/w1", size=(4, 3))
+    # Later run: store_2 now has a label file too, store_1's labels are gone.
+    later = spark.createDataFrame(
+        [("labels/store_2_cam_1.csv", "frames/store_2/cam_1", 1, "a.png", 2.0)],
+        "label_path string, folder string, row_no bigint, frame_name string, count double",
+    )
+    jobs.frames_batch(files, later, out, f"{scratch_dir}/w2", size=(4, 3))
+    kept = sorted((r.folder, r.frame_idx) for r in spark.read.parquet(out).collect())
+    assert kept == [
+        ("frames/store_1/cam_1", 1),
+        ("frames/store_1/cam_1", 3),
+        ("frames/store_1/cam_1", 4),
+        ("frames/store_2/cam_1", 0),
+    ]
