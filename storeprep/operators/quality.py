@@ -155,3 +155,24 @@ def approx_quantiles(
         .agg(q.alias("q"))
         .select(by, F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"))
     )
+
+
+def missing_days(df: DataFrame, by: str = "store") -> DataFrame:
+    """Per ``by``: first and last sales day reported, days with rows, and days missing between.
+
+    A day counts as reported when any row with that sales date arrived, complete or not, so a
+    gap means no file covered that day: a store whose feed broke or a file that never came.
+    """
+    dated = df.where(F.col("date").isNotNull() & F.col(by).isNotNull())
+    spans = dated.groupBy(by).agg(
+        F.min("date").alias("first_day"),
+        F.max("date").alias("last_day"),
+        F.count_distinct("date").alias("days_reported"),
+    )
+    return spans.select(
+        by,
+        "first_day",
+        "last_day",
+        F.col("days_reported").cast("long"),
+        (F.datediff("last_day", "first_day") + 1 - F.col("days_reported")).cast("long").alias("missing_days"),
+    )

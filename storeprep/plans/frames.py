@@ -290,6 +290,27 @@ def frame_duplicate_content(files: DataFrame) -> DataFrame:
     return members.select("path", "original", F.col("copies").cast("long"))
 
 
+def frame_landing_lag(files: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
+    """Per camera folder: how long after capture the named frames landed in the folder.
+
+    Only frame files whose names carry a capture time count. Lag is ``modified_at`` minus
+    the capture time in minutes; ``late_frames`` landed more than ``late_after_hours`` after
+    capture and ``early_frames`` carry a landing time before their capture time (a clock
+    problem on the camera).
+    """
+    listed = src.keep_suffixes(src.listing(files, keep=("modified_at",)))
+    captured = src.capture_time(F.col("file_name"))
+    lag = (F.unix_micros("modified_at") - F.unix_micros(captured)) / F.lit(60_000_000.0)
+    timed = listed.select("folder", lag.alias("lag")).where(F.col("lag").isNotNull())
+    return timed.groupBy("folder").agg(
+        F.count(F.lit(1)).alias("timed_frames"),
+        F.avg("lag").alias("lag_mean_minutes"),
+        F.max("lag").alias("lag_max_minutes"),
+        F.count_if(F.col("lag") > late_after_hours * 60).alias("late_frames"),
+        F.count_if(F.col("lag") < 0).alias("early_frames"),
+    )
+
+
 # Prepared frames, publishing and the gated batch.
 
 
@@ -526,6 +547,10 @@ def frames_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def frame_landing_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frame_landing_lag(read_files(spark, tables_dir))
+
+
 def frame_training_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "frame_training_pairs")
     return frame_training_pairs(

@@ -77,3 +77,21 @@ groups AS (
   SELECT content, count(*) AS copies, first(path ORDER BY modified_at, path) AS original
   FROM present GROUP BY content HAVING count(*) > 1)
 SELECT p.path, g.original, g.copies FROM present p JOIN groups g USING (content)"""
+
+FRAME_LANDING_LAG = f"""WITH {_FILES}, {_LISTING}, {_FRAMES},
+stamped AS (
+  SELECT f.folder, n.modified_at, f.file_name,
+    CASE
+      WHEN regexp_matches(f.file_name, '^[0-9]{{8}}_[0-9]{{6}}_[0-9]+[.]')
+        THEN try_strptime(substr(f.file_name, 1, 15), '%Y%m%d_%H%M%S')
+      WHEN regexp_matches(f.file_name, '^cam[0-9]+-[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}[.]')
+        THEN try_strptime(regexp_extract(f.file_name, '^cam[0-9]+-(.{{19}})', 1), '%Y-%m-%dT%H-%M-%S')
+    END AS captured
+  FROM frames f JOIN named n ON n.folder = f.folder AND n.rest = f.file_name AND n.segments = 4),
+lags AS (
+  SELECT folder,
+    (epoch_us(modified_at) - epoch_us(CAST(captured AS TIMESTAMP) AT TIME ZONE 'UTC')) / 60000000.0 AS lag
+  FROM stamped WHERE captured IS NOT NULL)
+SELECT folder, count(*) AS timed_frames, avg(lag) AS lag_mean_minutes, max(lag) AS lag_max_minutes,
+  count(*) FILTER (WHERE lag > 1440) AS late_frames, count(*) FILTER (WHERE lag < 0) AS early_frames
+FROM lags GROUP BY folder"""

@@ -148,3 +148,7 @@ def sales_quantiles_approx_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def sales_feed_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.merge_into(spark, work_path(spark, "sales_feed_upsert"), read_feed(spark, tables_dir))
+
+
+def sales_missing_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.missing_days(read_feed(spark, tables_dir))

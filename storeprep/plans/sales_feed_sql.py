@@ -101,3 +101,8 @@ SALES_FEED_UPSERT = f"""SELECT date, store, item,
   max(loaded_at) AS loaded_at,
   arg_max(source_file, (loaded_at, sales, source_file)) AS source_file
 FROM sales_feed WHERE {_COMPLETE} GROUP BY date, store, item"""
+
+SALES_MISSING_DAYS = """SELECT store, min(date) AS first_day, max(date) AS last_day,
+  count(DISTINCT date) AS days_reported,
+  CAST(date_diff('day', min(date), max(date)) + 1 - count(DISTINCT date) AS BIGINT) AS missing_days
+FROM sales_feed WHERE date IS NOT NULL AND store IS NOT NULL GROUP BY store"""

@@ -90,3 +90,22 @@ def read_frame_folder(spark: SparkSession, root: str) -> DataFrame:
     return raw.select(
         rel.alias("path"), F.col("modificationTime").alias("modified_at"), "length", "content"
     )
+
+
+# Frame names that carry their capture time (UTC): YYYYMMDD_HHMMSS_<n> and
+# cam<n>-YYYY-MM-DDTHH-MM-SS, each followed by the file suffix.
+STAMPED_NAME = r"^([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})([0-9]{2})_[0-9]+[.]"
+CAMERA_NAME = r"^cam[0-9]+-([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2})-([0-9]{2})-([0-9]{2})[.]"
+
+
+def capture_time(name: Column) -> Column:
+    """The UTC capture time written in a frame's name, or NULL for names without one."""
+
+    def parts(pattern: str) -> Column:
+        fields = [F.regexp_extract(name, pattern, i).cast("int") for i in range(1, 7)]
+        return F.when(
+            name.rlike(pattern),
+            F.try_make_timestamp(*fields, timezone=F.lit("UTC")),
+        )
+
+    return F.coalesce(parts(STAMPED_NAME), parts(CAMERA_NAME))

@@ -27,6 +27,7 @@ CASES = [
     ("frame_label_name_audit", jobs.frame_label_name_audit_job, sql.FRAME_LABEL_NAME_AUDIT),
     ("frame_ingest_gate", jobs.frame_ingest_gate_job, sql.FRAME_INGEST_GATE),
     ("frame_duplicate_content", jobs.frame_duplicate_content_job, sql.FRAME_DUPLICATE_CONTENT),
+    ("frame_landing_lag", jobs.frame_landing_lag_job, sql.FRAME_LANDING_LAG),
 ]
 
 
@@ -311,3 +312,13 @@ def test_frames_batch_leaves_other_folders(spark, scratch_dir):
         ("frames/store_1/cam_1", 4),
         ("frames/store_2/cam_1", 0),
     ]
+
+
+def test_capture_time_from_names(spark):
+    from storeprep.sources.frames import capture_time
+
+    names = ["20250512_083342_00004.png", "cam1-2023-08-11T09-10-25.png", "frame_3.png", "20251399_000000_1.png"]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    got = [r.t for r in df.select(capture_time(df["name"]).alias("t")).collect()]
+    assert got[0] == dt.datetime(2025, 5, 12, 8, 33, 42) and got[1] == dt.datetime(2023, 8, 11, 9, 10, 25)
+    assert got[2] is None and got[3] is None  # no time, and an impossible month

@@ -30,6 +30,7 @@ CASES = [
     ("sales_weekday_profile", jobs.sales_weekday_profile_job, sql.SALES_WEEKDAY_PROFILE),
     ("sales_top_items", jobs.sales_top_items_job, sql.SALES_TOP_ITEMS),
     ("sales_feed_upsert", jobs.sales_feed_upsert_job, sql.SALES_FEED_UPSERT),
+    ("sales_missing_days", jobs.sales_missing_days_job, sql.SALES_MISSING_DAYS),
 ]
 
 
