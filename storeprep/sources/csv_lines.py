@@ -69,7 +69,7 @@ def batch_outcome() -> Column:
 
 
 def classified_rows(lines: DataFrame) -> DataFrame:
-    """Typed rows plus the raw ``line`` and ``reason``, the production batch's verdict on it."""
+    """Typed rows plus the raw ``line`` and ``reason``, the production batch's decision on it."""
     fields = split_fields(F.col("line"))
     vals = typed_values(fields)
     return (
