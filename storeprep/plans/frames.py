@@ -116,20 +116,24 @@ def decode_listed(
 ) -> DataFrame:
     """``decode_frames`` over the ordered frame listing: decoded frames and rejects together.
 
-    Decoding costs CPU per frame, far more than moving the compressed bytes, and a Parquet
-    input splits only at row groups, so the files are first spread evenly over
-    ``decode_partitions`` tasks by a hash of their unique (folder, frame_idx).
+    Decoding costs CPU per frame. A large input already arrives in many splits (or, after a
+    shuffle join on path, in many hash partitions), so frames are decoded where they are and
+    no bytes move again. Only an input with fewer partitions than the cluster has cores (a
+    Parquet file splits only at row groups) is first spread by a hash of (folder, frame_idx).
     """
     ordered = ordered if ordered is not None else ordered_frames(files, keep=keep)
     with_bytes = with_content(ordered.select("path", "folder", "frame_idx", "file_name", *keep), files)
-    spread = with_bytes.repartition(decode_partitions(files.sparkSession), "folder", "frame_idx")
-    return frame_ops.decode_frames(spread, size=size, output=output)
+    return frame_ops.decode_frames(spread_for_cpu(with_bytes), size=size, output=output)
 
 
-def decode_partitions(spark: SparkSession) -> int:
-    """Tasks for decoding: the larger of the cluster's cores and the shuffle partition count."""
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """``df`` itself, or ``df`` spread over every core when it has fewer partitions than cores."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle)
+    return df.repartition(max(cores, shuffle), "folder", "frame_idx")
 
 
 def frame_decode(files: DataFrame) -> DataFrame:
