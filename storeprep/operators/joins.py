@@ -17,7 +17,7 @@ from pyspark.sql.types import BinaryType, StringType
 
 # Limits under which the small side of a join is broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
-BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def estimated_size(df: DataFrame) -> tuple[int, int]:
