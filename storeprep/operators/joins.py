@@ -2,8 +2,8 @@
 
 A broadcast join ships the small side to every executor, so it is safe only while that side
 is bounded. ``join_small`` measures the rows and an upper estimate of the bytes of the small
-side first and broadcasts it only under both limits; otherwise it plans an ordinary shuffle
-join, which adaptive execution can still split when one key is hot.
+side first and broadcasts it only under both limits; otherwise it asks for a sort-merge join,
+which adaptive execution can still split when one key is hot.
 """
 
 from __future__ import annotations
@@ -58,4 +58,7 @@ def join_small(
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if fits_broadcast(small, max_rows, max_bytes):
         small = F.broadcast(small)
+    else:
+        # Over the limits: keep the planner's own estimates from choosing a broadcast.
+        small = small.hint("merge")
     return large.join(small, on, how)
