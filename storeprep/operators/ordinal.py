@@ -41,10 +41,13 @@ def with_ordinal(
     rest = [c for c in df.columns if c != group and c not in order]
     sortable = [c for c in rest if df.schema[c].dataType.typeName() not in ("binary", "map")]
     keys = [F.col(c).asc_nulls_first() for c in [group, *order, *sortable]]
-    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(df.sparkSession)
+    ranges = keys[: 1 + len(order)]
+    # Without a fixed count, adaptive execution may merge small ranges; the tags below are
+    # taken after that and checkpointed, so they stay consistent.
+    spread = df.repartitionByRange(num_partitions, *ranges) if num_partitions else df.repartitionByRange(*ranges)
     tagged = (
-        df.repartitionByRange(parts, *keys[: 1 + len(order)])
+        spread
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())

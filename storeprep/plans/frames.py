@@ -132,8 +132,7 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(cores, shuffle), "folder", "frame_idx")
+    return df.repartition(cores, "folder", "frame_idx")
 
 
 def frame_decode(files: DataFrame) -> DataFrame:

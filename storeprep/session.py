@@ -15,10 +15,12 @@ from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints of this session."""
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
+        if not jdir.isDefined():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get().rstrip("/")
     master = spark.sparkContext.master
