@@ -59,3 +59,15 @@ def coerce_date(df: DataFrame, column: str = "date", strict: bool = False) -> Da
             F.raise_error(F.concat(F.lit("not a calendar date: "), F.col(column)))
         ).cast("date")
     return df.withColumn(column, parsed)
+
+
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` is true, with ``condition`` evaluated once per row.
+
+    A plain ``where`` on columns that ``df`` computes, such as fields parsed from text, is moved
+    below that computation by the optimizer and parses every field again inside the filter.
+    A generator is not moved, so the keep is written as exploding a one-element array (or no
+    array at all). Use a plain ``where`` for conditions on stored columns, which should reach
+    the scan.
+    """
+    return df.withColumn("_keep", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_keep")
