@@ -94,3 +94,25 @@ def test_upsert_is_idempotent_and_order_free(spark, tables, scratch_dir):
     whole = upsert.merge_into(spark, b, feed)
     assert once.exceptAll(whole).count() == 0 and whole.exceptAll(once).count() == 0
     assert whole.count() == whole.select("date", "store", "item").distinct().count()
+
+
+def test_upsert_rewrites_only_touched_months(spark, tables, scratch_dir):
+    import datetime as dt
+    import os
+
+    from storeprep.operators import upsert
+
+    target = f"{scratch_dir}/merged"
+    upsert.merge_into(spark, target, jobs.read_feed(spark, tables))
+    months = sorted(d for d in os.listdir(target) if d.startswith("sales_month="))
+    untouched = {m: sorted(os.listdir(f"{target}/{m}")) for m in months if m != "sales_month=2024-03"}
+    # A made-up correction for one key in March 2024, loaded later than anything else.
+    fix = spark.createDataFrame(
+        [(dt.date(2024, 3, 5), 1, 1, 999, "incoming/2030-01-01/store_1.csv", dt.datetime(2030, 1, 1))],
+        "date date, store int, item int, sales int, source_file string, loaded_at timestamp",
+    )
+    merged = upsert.merge_into(spark, target, fix)
+    assert {m: sorted(os.listdir(f"{target}/{m}")) for m in untouched} == untouched
+    row = merged.where("date = DATE'2024-03-05' AND store = 1 AND item = 1").collect()
+    assert [r.sales for r in row] == [999]
+    assert merged.count() == merged.select("date", "store", "item").distinct().count()
