@@ -34,6 +34,21 @@ def exact_repeats(df: DataFrame) -> DataFrame:
     )
 
 
+def _load_then_figure(descending_figure: bool = False) -> Column:
+    """One number ordering rows by load time, then by figure (or by figure reversed).
+
+    The load time in microseconds is shifted past the 32 bits of the figure; as a decimal
+    that fits easily in 38 digits. A number, unlike a struct, lets ``min_by`` and ``max_by``
+    run in a hash aggregate.
+    """
+    def dec(c: Column) -> Column:
+        return c.cast("decimal(38,0)")
+
+    sales = dec(F.col("sales"))
+    offset = dec(F.lit(2**31 - 1)) - sales if descending_figure else sales + dec(F.lit(2**31))
+    return dec(F.unix_micros("loaded_at")) * dec(F.lit(2**32)) + offset
+
+
 def key_conflicts(df: DataFrame) -> DataFrame:
     """Day, store and item keys reported with two or more distinct sales figures.
 
@@ -46,10 +61,8 @@ def key_conflicts(df: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("sales").alias("figures"),
             F.count_distinct("loaded_at").alias("loads"),
-            F.min_by("sales", F.struct(F.col("loaded_at"), (-F.col("sales")).alias("s"))).alias(
-                "first_sales"
-            ),
-            F.max_by("sales", F.struct("loaded_at", "sales")).alias("last_sales"),
+            F.min_by("sales", _load_then_figure(descending_figure=True)).alias("first_sales"),
+            F.max_by("sales", _load_then_figure()).alias("last_sales"),
         )
         .where(F.col("figures") >= 2)
     )
