@@ -109,3 +109,15 @@ def capture_time(name: Column) -> Column:
         )
 
     return F.coalesce(parts(STAMPED_NAME), parts(CAMERA_NAME))
+
+
+def input_ready(spark: SparkSession, label_path: str) -> bool:
+    """Whether the label file at ``label_path`` exists, on whatever file system it names.
+
+    This is the gate of the production frame job for a single camera folder: without a label
+    file the folder is skipped and its earlier output left alone.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(label_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(path)) and not fs.getFileStatus(path).isDirectory()

@@ -57,3 +57,12 @@ def test_frame_folder_stream_and_listing(spark, scratch_dir):
         "frames/store_1/cam_1/notes.txt",
         "frames/store_2/cam_1/f1.png",
     ]
+
+
+def test_input_ready_checks_the_label_file(spark, scratch_dir):
+    from storeprep.sources.frames import input_ready
+
+    assert not input_ready(spark, f"{scratch_dir}/labels/store_1_cam_1.csv")
+    _write(f"{scratch_dir}/labels/store_1_cam_1.csv", b"count\n1\n")
+    assert input_ready(spark, f"{scratch_dir}/labels/store_1_cam_1.csv")
+    assert not input_ready(spark, f"{scratch_dir}/labels")
