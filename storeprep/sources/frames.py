@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ordinal import with_ordinal
+
 # Name endings the frame jobs accept, compared case-sensitively.
 FRAME_SUFFIXES = (".jpg", ".png")
 # Number of leading path segments that name a camera folder.
@@ -121,3 +123,37 @@ def input_ready(spark: SparkSession, label_path: str) -> bool:
     path = jvm.org.apache.hadoop.fs.Path(label_path)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(path)) and not fs.getFileStatus(path).isDirectory()
+
+
+# Label files are named labels/store_<id>_cam_<n>.csv for the folder frames/store_<id>/cam_<n>.
+LABEL_FILE_NAME = r"^.*/store_([^/_]+)_cam_([^/_]+)[.]csv$"
+LABEL_FOLDER = "frames/store_$1/cam_$2"
+
+
+def read_label_files(spark: SparkSession, path: str) -> DataFrame:
+    """Label CSV files (header with ``frame_name`` and ``count``) as ``frame_labels`` rows.
+
+    A file may be split over several tasks, so its order is rebuilt from where each split
+    starts in the file and an id taken at the scan, which rises through a split in file order;
+    ``row_no`` numbers the rows of each file from 1 in that order. The camera folder comes from
+    the file name (store_<id>_cam_<n>.csv).
+    """
+    raw = (
+        spark.read.option("header", "true")
+        .csv(path)
+        .select(
+            F.col("_metadata.file_path").alias("label_path"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_seen"),
+            F.col("frame_name"),
+            F.col("count").try_cast("double").alias("count"),
+        )
+    )
+    numbered = with_ordinal(raw, "label_path", ["_split", "_seen"], "_idx")
+    return numbered.select(
+        "label_path",
+        F.regexp_replace("label_path", LABEL_FILE_NAME, LABEL_FOLDER).alias("folder"),
+        (F.col("_idx") + 1).alias("row_no"),
+        "frame_name",
+        "count",
+    )
