@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .language_id import fit_languages, identify_languages
+from .packing import pack_documents
 from .toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
 
@@ -45,3 +46,11 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
+
+
+def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document cut and packed into sequences of at most 2048 tokens, one row per piece."""
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
