@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from ..sources.tables import read_table
 from .language_id import fit_languages, identify_languages
 from .packing import pack_documents
+from .sharding import assign_shards, number_slots
+from .simhash import add_fingerprints, near_copies
 from .toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
 
@@ -54,3 +57,30 @@ def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def sharding_job(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
+    """Every document's shard, of nearly equal bytes, and its place there; equal texts stay together."""
+    checkpoint_root(spark)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    text = F.coalesce("text", F.lit(""))
+    placed = assign_shards(docs, shards).select("doc_id", "size", F.crc32(text).alias("text_crc32"), "shard")
+    return number_slots(placed, ["doc_id", "size", "text_crc32"]).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest doc_id among its near copies."""
+    checkpoint_root(spark)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    narrow = add_fingerprints(docs).select("doc_id", "fingerprint").checkpoint()
+    return near_copies(narrow).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id")
+    )
