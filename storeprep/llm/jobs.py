@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, work_path
 from ..sources.tables import read_table
 from .language_id import fit_languages, identify_languages
 from .packing import pack_documents
+from .quality import judge, language_references, measure
 from .sharding import assign_shards, number_slots
 from .simhash import add_fingerprints, near_copies
 from .toxicity import THRESHOLD, fit_toxicity, score_toxicity
@@ -84,3 +85,23 @@ def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_copies(narrow).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id")
     )
+
+
+def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The figures of every document and whether the quality rules keep it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    figures = work_path(spark, "text_figures")
+    measure(docs).drop("text").write.parquet(figures)
+    measured = spark.read.parquet(figures)
+    return judge(measured, language_references(measured)).select(
+        "doc_id",
+        "word_figures.n_words",
+        "word_figures.word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "word_figures.n_repeat_words",
+        "base_failed",
+        "kept",
+        "char_distance",
+        "word_distance",
+    )
