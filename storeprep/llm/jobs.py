@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root, work_path
 from ..sources.tables import read_table
+from .fingerprints import as_text, likeness, winnow, with_next
 from .language_id import fit_languages, identify_languages
+from .mixing import add_chances, drawn, token_estimate, topic_of
 from .packing import pack_documents
 from .quality import judge, language_references, measure
 from .sharding import assign_shards, number_slots
@@ -105,3 +107,35 @@ def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "char_distance",
         "word_distance",
     )
+
+
+def fingerprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how it holds up when the text's second half is replaced.
+
+    The replacement is the beginning of the next document by descending doc_id, so likeness to the
+    edited text should be well above likeness to that next document.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    paired = with_next(docs.withColumn("picks", winnow(F.col("text"))), "doc_id", ["text", "picks"])
+    n_chars = F.length("text")
+    half = F.floor(n_chars / 2).cast("int")
+    edited = F.concat(F.expr("left(text, length(text) - length(text) div 2)"), F.substring(F.col("next.text"), F.lit(1), half))
+    changed = paired.withColumn("edited", edited).withColumn("both", F.struct("picks", winnow(F.col("edited")).alias("edited")))
+    return changed.select(
+        "doc_id",
+        n_chars.cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(F.col("picks")).alias("fingerprint"),
+        as_text(F.col("both.edited")).alias("edited_fingerprint"),
+        likeness(F.col("picks"), F.col("both.edited")).alias("near_edited"),
+        likeness(F.col("picks"), F.col("next.picks")).alias("near_next"),
+    )
+
+
+def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's chance to be in the mix by source, language and topic, and whether it is."""
+    checkpoint_root(spark)
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", "lang", topic_of(F.col("text")).alias("topic"), token_estimate(F.col("text")).alias("tokens")
+    )
+    return add_chances(docs, ["source", "lang", "topic"]).withColumn("kept", drawn("doc_id"))
