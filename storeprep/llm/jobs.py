@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root, work_path
 from ..sources.tables import read_table
 from .fingerprints import as_text, likeness, winnow, with_next
+from .chat import format_conversations
 from .language_id import fit_languages, identify_languages
+from .language_model import score_documents
 from .mixing import add_chances, drawn, token_estimate, topic_of
 from .packing import pack_documents
 from .quality import judge, language_references, measure
@@ -139,3 +141,15 @@ def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "source", "lang", topic_of(F.col("text")).alias("topic"), token_estimate(F.col("text")).alias("tokens")
     )
     return add_chances(docs, ["source", "lang", "topic"]).withColumn("kept", drawn("doc_id"))
+
+
+def language_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The score of every document under a word-pair model of all documents."""
+    checkpoint_root(spark)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return score_documents(docs, docs)
+
+
+def chat_format_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every turn of every conversation with its repaired role and its rendered fragment."""
+    return format_conversations(read_table(spark, tables_dir, "conversations"))

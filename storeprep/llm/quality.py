@@ -93,8 +93,8 @@ def _char_counts(text: Column) -> Column:
     return F.array(*[F.struct(F.lit(c).alias("name"), n.alias("n")) for c, n in counts.items()])
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` plus a struct ``measures`` of the figures that the rules look at."""
+def measure(docs: DataFrame, text: str = "text", only: tuple[str, ...] = ()) -> DataFrame:
+    """``docs`` plus the figures that the rules look at, or those named in ``only``."""
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     words = F.array_remove(F.split(body, BLANK), "")
     lines = F.filter(F.split(body, "\\n"), lambda line: line.rlike("[^ \\t-\\r]"))
@@ -106,15 +106,16 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             _repeated_words(w).cast("long").alias("n_repeat_words"),
         ),
     )
-    return docs.withColumns(
-        {
-            "word_figures": figures,
-            "n_symbols": F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long"),
-            "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-            "char_counts": _char_counts(body),
-            "word_counts": _word_counts(body),
-        }
-    )
+    measures = {
+        "word_figures": figures,
+        "n_symbols": F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long"),
+        "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+        "char_counts": _char_counts(body),
+        "word_counts": _word_counts(body),
+    }
+    one = F.struct(*[m.alias(n) for n, m in measures.items() if not only or n in only])
+    # From a generator, so that the optimizer cannot copy the figures into each place that uses them.
+    return docs.select("*", F.explode(F.array(one)).alias("_measures")).select(*docs.columns, "_measures.*")
 
 
 def language_references(measured: DataFrame, lang: str = "lang") -> list[dict[str, dict[str, float]]]:
@@ -187,5 +188,5 @@ def judge(measured: DataFrame, references: list[dict[str, dict[str, float]]]) ->
 def drop_poor_texts(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """The rows of ``docs`` that the rules keep, held against references from all of ``docs``."""
     packed = docs.select(F.struct(*docs.columns).alias("doc"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    measured = measure(packed)
-    return judge(measured, language_references(measured)).where("kept").select("doc.*")
+    references = language_references(measure(packed, only=("char_counts", "word_counts")))
+    return judge(measure(packed), references).where("kept").select("doc.*")
