@@ -24,6 +24,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.ordinal import with_ordinal
 
@@ -107,22 +108,22 @@ def repair(roles: Sequence[str | None], start: int = 0, end: int | None = None)
     return found[::-1]
 
 
-@F.arrow_udf("array<long>")
+@F.arrow_udf(T.ArrayType(T.LongType()))
 def _cost_tables(blocks: pa.Array) -> pa.Array:
     return pa.array([cost_table(b) for b in blocks.to_pylist()], pa.list_(pa.int64()))
 
 
-@F.arrow_udf("array<int>")
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
 def _chains(tables: pa.Array) -> pa.Array:
     return pa.array([chain(t) for t in tables.to_pylist()], pa.list_(pa.int32()))
 
 
-REPAIRS = "array<struct<action: string, role: string, inserted: string>>"
+REPAIR = T.StructType([T.StructField(n, T.StringType()) for n in ("action", "role", "inserted")])
 
 
-@F.arrow_udf(REPAIRS)
+@F.arrow_udf(T.ArrayType(REPAIR))
 def _repairs(blocks: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    names = ("action", "role", "inserted")
+    names = REPAIR.fieldNames()
     found = [
         [dict(zip(names, r)) for r in repair(*given)]
         for given in zip(blocks.to_pylist(), starts.to_pylist(), ends.to_pylist())

@@ -61,7 +61,7 @@ def fit_languages(
     held = np.random.default_rng(3).random(len(texts)) < 0.25
     fit = [i for i in range(len(texts)) if not held[i]] or list(range(len(texts)))
     classes = sorted(set(labels))
-    model = train([texts[i] for i in fit], [labels[i] for i in fit], classes, orders=(2, 3, 4), rows=1 << 16, epochs=6)
+    model = train([texts[i] for i in fit], [labels[i] for i in fit], classes, orders=(2, 3, 4), rows=1 << 16, steps=150)
     check = np.flatnonzero(held)
     if not len(check):
         return LanguageModel(model)

@@ -137,13 +137,13 @@ def train(
     orders: Sequence[int] = (3, 4, 5, 6),
     rows: int = 1 << 18,
     dimensions: int = 4,
-    epochs: int = 12,
+    steps: int = 400,
     rate: float = 3.0,
     batch: int = 128,
     balance: bool = False,
     seed: int = 7,
 ) -> SubwordModel:
-    """Fit embeddings and softmax together on ``texts`` in random batches.
+    """Fit embeddings and softmax together on ``texts`` in ``steps`` random batches.
 
     ``balance`` weighs texts of rarer classes higher, by the root of their rarity.
     """
@@ -159,25 +159,26 @@ def train(
     out = rng.normal(0, 0.5, (dimensions, len(classes))).astype(np.float32)
     bias = np.zeros(len(classes), np.float32)
     past_emb, past_out, past_bias = np.full_like(emb, 1e-10), np.full_like(out, 1e-3), np.full_like(bias, 1e-3)
-    for epoch in range(epochs):
-        step = rate * (1 - epoch / epochs)
-        order = rng.permutation(len(kept))
-        for at in range(0, len(order), batch):
-            chosen = order[at : at + batch]
-            ids = np.concatenate([bags[kept[i]][0] for i in chosen])
-            weight = np.concatenate([bags[kept[i]][1] for i in chosen])
-            sizes = [len(bags[kept[i]][0]) for i in chosen]
-            starts = np.cumsum([0, *sizes[:-1]])
-            mean = np.add.reduceat(emb[:, ids] * weight, starts, axis=1).T
-            error = (softmax(mean @ out + bias) - target[chosen]) * (target[chosen] @ weigh)[:, None] / len(chosen)
-            back = np.repeat(error @ out.T, sizes, axis=0) * weight[:, None]
-            for d in range(dimensions):
-                grad = np.bincount(ids, back[:, d], minlength=rows).astype(np.float32)
-                past_emb[d] += grad**2
-                emb[d] -= step * grad / np.sqrt(past_emb[d])
-            grad = mean.T @ error
-            past_out += grad**2
-            out -= step * grad / np.sqrt(past_out)
-            past_bias += error.sum(axis=0) ** 2
-            bias -= step * error.sum(axis=0) / np.sqrt(past_bias)
+    order = np.zeros(0, np.int64)
+    for done in range(steps if kept else 0):
+        step = rate * (1 - done / steps)
+        if len(order) < min(batch, len(kept)):
+            order = np.concatenate([order, rng.permutation(len(kept))])
+        chosen, order = order[:batch], order[batch:]
+        ids = np.concatenate([bags[kept[i]][0] for i in chosen])
+        weight = np.concatenate([bags[kept[i]][1] for i in chosen])
+        sizes = [len(bags[kept[i]][0]) for i in chosen]
+        starts = np.cumsum([0, *sizes[:-1]])
+        mean = np.add.reduceat(emb[:, ids] * weight, starts, axis=1).T
+        error = (softmax(mean @ out + bias) - target[chosen]) * (target[chosen] @ weigh)[:, None] / len(chosen)
+        back = np.repeat(error @ out.T, sizes, axis=0) * weight[:, None]
+        for d in range(dimensions):
+            grad = np.bincount(ids, back[:, d], minlength=rows).astype(np.float32)
+            past_emb[d] += grad**2
+            emb[d] -= step * grad / np.sqrt(past_emb[d])
+        grad = mean.T @ error
+        past_out += grad**2
+        out -= step * grad / np.sqrt(past_out)
+        past_bias += error.sum(axis=0) ** 2
+        bias -= step * error.sum(axis=0) / np.sqrt(past_bias)
     return SubwordModel(tuple(classes), (emb.T @ out).astype(np.float32), bias, tuple(orders))
