@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -31,9 +32,9 @@ from pyspark.sql import types as T
 CAPACITY = 2048
 END_ID = 1
 POOL = 2048
-KEPT_WORDS = 400_000
-# Words of Latin letters that Unicode normalization leaves alone, with marks after them.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]{1,60})([.,!?;:]*)")
+KEPT_WORDS = 350_000
+# Latin letters that Unicode normalization leaves alone, then ASCII marks other than the apostrophe.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]{0,60})([!-&(-/:-@\[-`{-~]{0,20})")
 
 
 class WordTokenizer(dict):
@@ -52,22 +53,29 @@ class WordTokenizer(dict):
         # The model's alphabet: printable bytes stand for themselves, the others follow from 256.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in plain]
+        self.parts: dict[str, bytes] = {}
         self.letters = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         if match := PLAIN.fullmatch(text):
-            parts = [p for p in (match[1].lower(), match[2]) if p]
-            ids = [t.id for p in parts for t in self.tokenizer.model.tokenize(self._spelled(p))]
+            letters, marks = match.groups()
+            found = self._part(letters.lower()) + self._part(marks)
         else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        found = np.array(ids, "<u4").tobytes()
+            found = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(self) < KEPT_WORDS and len(word) <= 60:
             self[word] = found
         return found
 
-    def _spelled(self, part: str) -> str:
-        return part if part.isascii() else "".join(map(self.letters.__getitem__, part.encode()))
+    def _part(self, part: str) -> bytes:
+        """Ids of a run of lower-case letters or of marks, which the tokenizer's rules leave whole."""
+        found = self.parts.get(part)
+        if found is None:
+            spelled = part if part.isascii() else "".join(map(self.letters.__getitem__, part.encode()))
+            found = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes() if part else b""
+            if len(self.parts) < KEPT_WORDS:
+                self.parts[part] = found
+        return found
 
     def ids(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, (text or "").encode("utf-8", "replace").split()))
