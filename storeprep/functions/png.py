@@ -22,8 +22,6 @@ SAMPLES_PER_PIXEL = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 ALLOWED_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
 # Adam7 passes as (first column, first row, column step, row step).
 ADAM7 = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
-# Largest frame side accepted, a guard against corrupt headers asking for huge buffers.
-MAX_SIDE = 1 << 14
 
 
 class DecodeError(ValueError):
@@ -66,43 +64,54 @@ def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray
         raise DecodeError("unknown filter type")
     if not kinds.any():
         return data
+    if (kinds > 2).any():
+        return _unfilter_diagonally(data, kinds, bpp)
     out = np.empty((height, stride), np.uint8)
     prev = np.zeros(stride, np.uint8)
     pad = (-stride) % bpp
     for y in range(height):
-        kind = int(kinds[y])
         line = data[y]
-        if kind == 0:
-            cur = line
-        elif kind == 1:
+        if kinds[y] == 1:
             cols = np.concatenate([line, np.zeros(pad, np.uint8)]).reshape(-1, bpp)
-            cur = np.cumsum(cols, axis=0, dtype=np.uint8).reshape(-1)[:stride]
-        elif kind == 2:
-            cur = line + prev
-        else:
-            cur_b = bytearray(line.tobytes())
-            up = prev.tobytes()
-            if kind == 3:
-                for x in range(stride):
-                    left = cur_b[x - bpp] if x >= bpp else 0
-                    cur_b[x] = (cur_b[x] + ((left + up[x]) >> 1)) & 0xFF
-            else:
-                for x in range(stride):
-                    if x >= bpp:
-                        a, c = cur_b[x - bpp], up[x - bpp]
-                    else:
-                        a = c = 0
-                    b = up[x]
-                    p = a + b - c
-                    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                    pred = a if pa <= pb and pa <= pc else (b if pb <= pc else c)
-                    cur_b[x] = (cur_b[x] + pred) & 0xFF
-            cur = np.frombuffer(bytes(cur_b), np.uint8)
-        out[y] = cur
+            line = np.cumsum(cols, axis=0, dtype=np.uint8).reshape(-1)[:stride]
+        elif kinds[y] == 2:
+            line = line + prev
+        out[y] = line
         prev = out[y]
     return out
 
 
+def _unfilter_diagonally(data: np.ndarray, kinds: np.ndarray, bpp: int) -> np.ndarray:
+    """Undo any mix of filters, all pixels of an anti-diagonal at once.
+
+    A pixel depends on those to its left, above it, and above to the left, which all lie on the two
+    diagonals before its own.
+    """
+    height, stride = data.shape
+    width = -(-stride // bpp)
+    pixels = np.zeros((height, width * bpp), np.int16)
+    pixels[:, :stride] = data
+    row, col = np.arange(height)[:, None], np.arange(width)[None, :]
+    coded = np.zeros((height + width - 1, height, bpp), np.int16)
+    coded[row + col, row] = pixels.reshape(height, width, bpp)
+    # Two empty diagonals in front and one empty row above stand for what lies outside the image.
+    found = np.zeros((height + width + 1, height + 1, bpp), np.int16)
+    kind = kinds[:, None]
+    use_left, use_up, use_mean, use_nearest = kind == 1, kind == 2, kind == 3, kind == 4
+    for t in range(height + width - 1):
+        top, end = max(0, t - width + 1), min(height, t + 1)
+        part = slice(top, end)
+        left, up, corner = found[t + 1, top + 1 : end + 1], found[t + 1, part], found[t, part]
+        from_left, from_up = np.abs(up - corner), np.abs(left - corner)
+        from_corner = np.abs(left + up - 2 * corner)
+        nearest = np.where(
+            (from_left <= from_up) & (from_left <= from_corner), left, np.where(from_up <= from_corner, up, corner)
+        )
+        guess = left * use_left[part] + up * use_up[part] + ((left + up) >> 1) * use_mean[part] + nearest * use_nearest[part]
+        found[t + 2, top + 1 : end + 1] = (coded[t, part] + guess) & 0xFF
+    return found[row + col + 2, row + 1].reshape(height, -1)[:, :stride].astype(np.uint8)
+
+
 def _samples(rows: np.ndarray, width: int, channels: int, depth: int, color_type: int) -> np.ndarray:
     """Unpacked rows (h, stride) to 8-bit samples (h, width, channels)."""
     h = rows.shape[0]
@@ -153,7 +162,7 @@ def decode(data: bytes) -> tuple[str, np.ndarray]:
     width, height, depth, color_type, interlace = header
     if color_type not in SAMPLES_PER_PIXEL or depth not in ALLOWED_DEPTHS[color_type]:
         raise DecodeError("unsupported colour type or depth")
-    if not (0 < width <= MAX_SIDE and 0 < height <= MAX_SIDE) or interlace > 1:
+    if not width or not height or interlace > 1:
         raise DecodeError("bad size or interlace method")
     if color_type == 3 and palette is None:
         raise DecodeError("palette image without palette")
@@ -164,6 +173,8 @@ def decode(data: bytes) -> tuple[str, np.ndarray]:
 
     spp = SAMPLES_PER_PIXEL[color_type]
     bpp = max(1, spp * depth // 8)
+    if 8 * raw.size < width * height * spp * depth:  # before any buffer of the size the header asks for
+        raise DecodeError("image data too short")
     if interlace == 0:
         stride = (width * spp * depth + 7) // 8
         samples = _samples(_unfilter(raw, height, stride, bpp), width, spp, depth, color_type)

@@ -102,10 +102,13 @@ def resize_frame(samples: np.ndarray, width: int, height: int) -> np.ndarray:
     """Resize decoded samples and return (height, width, 3) RGB.
 
     One channel resizes as gray and is then copied to R, G and B. Four channels (RGBA) resize
-    premultiplied by alpha, are divided back, and lose alpha afterwards.
+    premultiplied by alpha, are divided back, and lose alpha afterwards. A frame that has the size
+    already keeps its samples.
     """
     c = samples.shape[2]
-    if c == 4:
+    if samples.shape[:2] == (height, width):
+        out = samples[..., :3]
+    elif c == 4:
         out = unpremultiply(resize(premultiply(samples), width, height))[..., :3]
     else:
         out = resize(samples, width, height)

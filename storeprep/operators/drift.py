@@ -5,7 +5,7 @@ sales_mean and sales_std. Each day is compared with the mean and spread of the s
 over the preceding ``history`` load days; a z-score beyond ``threshold`` flags drift.
 
 Frame labels: one record per camera folder holds label_count and label_mean, compared with
-the mean and spread of the other folders of the same store.
+the mean and spread of all other folders.
 
 The records are small (one row per day or folder) and computed by grouped aggregates of the
 raw tables; only those records go through the comparison windows.
@@ -74,14 +74,15 @@ def label_drift(labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("label_count"),
         F.avg(F.col("count").cast("double")).alias("label_mean"),
     )
-    records = _long(per_folder, "folder", ("label_count", "label_mean")).withColumn(
-        "store", F.split("folder", "/").getItem(1)
+    records = _long(per_folder, "folder", ("label_count", "label_mean"))
+    # Mean and spread of the other folders, from sums so each folder leaves itself out.
+    totals = records.groupBy("metric").agg(
+        F.count("value").alias("_n"), F.sum("value").alias("_s1"), F.sum(F.col("value") * F.col("value")).alias("_s2")
     )
-    # Mean and spread of the other folders of the store, from sums so each folder leaves itself out.
-    group = Window.partitionBy("store", "metric")
-    n = F.count("value").over(group) - F.when(F.col("value").isNotNull(), 1).otherwise(0)
-    s1 = F.sum("value").over(group) - F.coalesce("value", F.lit(0.0))
-    s2 = F.sum(F.col("value") * F.col("value")).over(group) - F.coalesce(F.col("value") * F.col("value"), F.lit(0.0))
+    records = records.join(F.broadcast(totals), "metric")  # one row per metric
+    own = F.coalesce("value", F.lit(0.0))
+    n = F.col("_n") - F.when(F.col("value").isNotNull(), 1).otherwise(0)
+    s1, s2 = F.col("_s1") - own, F.col("_s2") - own * own
     mean = s1 / n
     var = (s2 - n * mean * mean) / (n - 1)
     scored = records.select(

@@ -30,12 +30,14 @@ from ..operators.monitoring import label_summary as summarize_labels
 from ..operators.monitoring import run_timestamp
 from ..operators.ordinal import with_ordinal
 from ..session import work_path
-from ..sinks import WIDE_ROW_OPTIONS, write_stats_json, write_table
+from ..sinks import WIDE_ROW_OPTIONS, save_record, write_table
 from ..sources import read_table
 from ..sources import frames as src
 
 # Size every prepared frame is stretched to: width, height.
 FRAME_SIZE = (320, 240)
+# Frames of a folder that are decoded and written by one task.
+FRAMES_TOGETHER = 256
 # Frames handed to a Python task per Arrow batch; a resized frame is 230 KB of pixels.
 FRAME_BATCH_ROWS = 256
 
@@ -116,23 +118,14 @@ def decode_listed(
 ) -> DataFrame:
     """``decode_frames`` over the ordered frame listing: decoded frames and rejects together.
 
-    Decoding costs CPU per frame. A large input already arrives in many splits (or, after a
-    shuffle join on path, in many hash partitions), so frames are decoded where they are and
-    no bytes move again. Only an input with fewer partitions than the cluster has cores (a
-    Parquet file splits only at row groups) is first spread by a hash of (folder, frame_idx).
+    Before decoding, the encoded bytes are dealt out by folder and block of ``FRAMES_TOGETHER``
+    frames. That spreads the work over the cores however the input was split, a folder with most
+    of the frames included, and a task that writes its frames writes few folders.
     """
     ordered = ordered if ordered is not None else ordered_frames(files, keep=keep)
     with_bytes = with_content(ordered.select("path", "folder", "frame_idx", "file_name", *keep), files)
-    return frame_ops.decode_frames(spread_for_cpu(with_bytes), size=size, output=output)
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """``df`` itself, or ``df`` spread over every core when it has fewer partitions than cores."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, "folder", "frame_idx")
+    dealt = with_bytes.repartition("folder", F.floor(F.col("frame_idx") / FRAMES_TOGETHER))
+    return frame_ops.decode_frames(dealt, size=size, output=output)
 
 
 def frame_decode(files: DataFrame) -> DataFrame:
@@ -417,10 +410,7 @@ def publish_frames(
 ) -> DataFrame:
     """Write the prepared frames, replacing earlier output, then the record from what was written."""
     written = write_frames(prepared.frames, save_path)
-    record = frame_monitoring(written, prepared.labels, prepared.listed_folders, at=at)
-    if stats_path:
-        write_stats_json(record, stats_path)
-    return record
+    return save_record(frame_monitoring(written, prepared.labels, prepared.listed_folders, at=at), stats_path)
 
 
 def frames_batch(

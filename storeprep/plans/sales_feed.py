@@ -20,7 +20,7 @@ from ..functions.cleaning import (
 )
 from ..operators import monitoring, quality, upsert
 from ..session import work_path
-from ..sinks import write_stats_json, write_table
+from ..sinks import save_record, write_table
 from ..sources import read_table
 
 FEED_COLUMNS = ("date", "store", "item", "sales", "source_file", "loaded_at")
@@ -44,10 +44,7 @@ def sales_feed_monitor(
     written: DataFrame, stats_path: str | None = None, at: _dt.datetime | None = None
 ) -> DataFrame:
     """The nine-field record of a written cleaned feed; saved as indented JSON when a path is given."""
-    record = monitoring.monitoring_record(written, at=at)
-    if stats_path:
-        write_stats_json(record, stats_path)
-    return record
+    return save_record(monitoring.monitoring_record(written, at=at), stats_path)
 
 
 # Jobs reading the tables folder.

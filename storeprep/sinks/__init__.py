@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def write_table(
     df: DataFrame,
@@ -37,21 +39,17 @@ def write_table(
 WIDE_ROW_OPTIONS = {"parquet.block.row.count.limit": "64", "parquet.block.size": str(16 << 20)}
 
 
-def write_stats_json(record: DataFrame, path: str | None) -> None:
-    """Write a monitoring record as indented JSON, NULL fields kept; no-op without a path.
+def save_record(record: DataFrame, path: str | None) -> DataFrame:
+    """Save a monitoring record as indented JSON and return the rows that were saved.
 
-    A one-row record becomes one JSON object; a record with a row per group (such as a camera
-    folder) becomes one array of objects. Records are small by construction (one row per
-    group), so they are gathered into a single document. The path is a folder holding one
-    text part file; read it back with the JSON reader and ``multiLine``.
+    The record is computed once, so what is saved and what is returned agree to the timestamp. Every
+    row (one in all, or one per camera folder) becomes a JSON object in a file of its own, NULL fields
+    kept; read the folder with the JSON reader and ``multiLine``. Without a path nothing is saved.
     """
-    if not path:
-        return
-    options = {"pretty": "true", "ignoreNullFields": "false"}
-    rows = F.collect_list(F.struct(*[F.col(c) for c in record.columns])).alias("rows")
-    text = record.agg(rows).select(
-        F.when(F.size("rows") == 1, F.to_json(F.col("rows")[0], options))
-        .otherwise(F.to_json(F.col("rows"), options))
-        .alias("value")
-    )
-    text.write.mode("overwrite").text(path)
+    checkpoint_root(record.sparkSession)
+    record = record.checkpoint()
+    if path:
+        options = {"pretty": "true", "ignoreNullFields": "false"}
+        text = record.select(F.to_json(F.struct(*record.columns), options).alias("value"))
+        text.hint("rebalance").write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    return record

@@ -131,21 +131,21 @@ LABEL_FOLDER = "frames/store_$1/cam_$2"
 
 
 def read_label_files(spark: SparkSession, path: str) -> DataFrame:
-    """Label CSV files (header with ``frame_name`` and ``count``) as ``frame_labels`` rows.
+    """Label CSV files (a ``count`` column, maybe ``frame_name``) as ``frame_labels`` rows.
 
     A file may be split over several tasks, so its order is rebuilt from where each split
     starts in the file and an id taken at the scan, which rises through a split in file order;
     ``row_no`` numbers the rows of each file from 1 in that order. The camera folder comes from
     the file name (store_<id>_cam_<n>.csv).
     """
+    lines = spark.read.option("header", "true").csv(path)
+    frame_name = F.col("frame_name") if "frame_name" in lines.columns else F.lit(None).cast("string").alias("frame_name")
     raw = (
-        spark.read.option("header", "true")
-        .csv(path)
-        .select(
+        lines.select(
             F.col("_metadata.file_path").alias("label_path"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_seen"),
-            F.col("frame_name"),
+            frame_name,
             F.col("count").try_cast("double").alias("count"),
         )
     )

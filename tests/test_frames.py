@@ -322,3 +322,14 @@ def test_capture_time_from_names(spark):
     got = [r.t for r in df.select(capture_time(df["name"]).alias("t")).collect()]
     assert got[0] == dt.datetime(2025, 5, 12, 8, 33, 42) and got[1] == dt.datetime(2023, 8, 11, 9, 10, 25)
     assert got[2] is None and got[3] is None  # no time, and an impossible month
+
+
+def test_very_wide_png_decodes():
+    samples = np.arange(20_000 * 2 * 3, dtype=np.uint32).astype(np.uint8).reshape(2, 20_000, 3)
+    _, got = png.decode(make_png(samples, 2, first_filter=4))
+    assert (got == samples).all()
+
+
+def test_same_size_rgba_resize_keeps_samples():
+    rgba = np.random.default_rng(1).integers(0, 256, (6, 5, 4), dtype=np.uint8)
+    assert (resample.resize_frame(rgba, 5, 6) == rgba[..., :3]).all()

@@ -86,3 +86,11 @@ def test_daily_run_counts_what_it_wrote(spark, tables, scratch_dir):
     ).collect()}
     assert out["sales"] == spark.read.parquet(f"{scratch_dir}/sales").count()
     assert out["frames"] == spark.read.parquet(f"{scratch_dir}/frames").count() > 0
+
+
+def test_label_drift_flags_one_folder_among_single_camera_stores(spark):
+    # Made-up labels: eleven stores with one camera each, the last one counting far more people.
+    means = [2, 3, 2, 3, 2, 3, 2, 3, 2, 3, 60]
+    rows = [(f"frames/store_{s}/cam_1", float(m)) for s, m in enumerate(means) for _ in range(4)]
+    found = drift.label_drift(spark.createDataFrame(rows, "folder string, count double")).where("drift").collect()
+    assert {(r.key, r.metric) for r in found} == {("frames/store_10/cam_1", "label_mean")}

@@ -104,15 +104,41 @@ def test_upsert_rewrites_only_touched_months(spark, tables, scratch_dir):
 
     target = f"{scratch_dir}/merged"
     upsert.merge_into(spark, target, jobs.read_feed(spark, tables))
-    months = sorted(d for d in os.listdir(target) if d.startswith("sales_month="))
-    untouched = {m: sorted(os.listdir(f"{target}/{m}")) for m in months if m != "sales_month=2024-03"}
+    first = {m: sorted(os.listdir(f"{target}/merge-1/{m}")) for m in os.listdir(f"{target}/merge-1") if "=" in m}
     # A made-up correction for one key in March 2024, loaded later than anything else.
     fix = spark.createDataFrame(
         [(dt.date(2024, 3, 5), 1, 1, 999, "incoming/2030-01-01/store_1.csv", dt.datetime(2030, 1, 1))],
         "date date, store int, item int, sales int, source_file string, loaded_at timestamp",
     )
     merged = upsert.merge_into(spark, target, fix)
-    assert {m: sorted(os.listdir(f"{target}/{m}")) for m in untouched} == untouched
+    assert {m: sorted(os.listdir(f"{target}/merge-1/{m}")) for m in first} == first
+    assert [m for m in os.listdir(f"{target}/merge-2") if "=" in m] == ["sales_month=2024-03"]
     row = merged.where("date = DATE'2024-03-05' AND store = 1 AND item = 1").collect()
     assert [r.sales for r in row] == [999]
     assert merged.count() == merged.select("date", "store", "item").distinct().count()
+
+
+def test_merge_that_stops_half_way_loses_nothing(spark, scratch_dir):
+    import datetime as dt
+    import os
+
+    from storeprep.operators import upsert
+
+    schema = "date date, store int, item int, sales int, source_file string, loaded_at timestamp"
+    day = dt.date(2024, 3, 5)
+    old = spark.createDataFrame([(day, 1, 1, 5, "a", dt.datetime(2024, 3, 6)), (day, 1, 2, 7, "a", dt.datetime(2024, 3, 6))], schema)
+    new = spark.createDataFrame([(day, 1, 1, 6, "b", dt.datetime(2024, 3, 7))], schema)
+    target = f"{scratch_dir}/crash"
+    upsert.merge_into(spark, target, old)
+    upsert.merge_into(spark, target, new)
+    os.rename(f"{target}/merge-2/_SUCCESS", f"{scratch_dir}/not-yet")  # as if it had stopped before the end
+    figures = lambda df: {r.item: r.sales for r in df.collect()}
+    assert figures(upsert.read_current(spark, target)) == {1: 5, 2: 7}
+    assert figures(upsert.merge_into(spark, target, new)) == {1: 6, 2: 7}
+
+
+def test_saved_record_is_the_returned_one(spark, tables, scratch_dir):
+    written = jobs.clean_feed(jobs.read_feed(spark, tables))
+    record = jobs.sales_feed_monitor(written, f"{scratch_dir}/record")
+    saved = spark.read.option("multiLine", "true").schema(record.schema).json(f"{scratch_dir}/record")
+    assert saved.collect() == record.collect() and record.count() == 1
