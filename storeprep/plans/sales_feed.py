@@ -18,7 +18,7 @@ from ..functions.cleaning import (
     keep_non_negative,
     with_calendar,
 )
-from ..operators import monitoring, quality, upsert
+from ..operators import history, monitoring, quality, upsert
 from ..session import work_path
 from ..sinks import save_record, write_table
 from ..sources import read_table
@@ -149,3 +149,11 @@ def sales_feed_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_missing_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.missing_days(read_feed(spark, tables_dir))
+
+
+def sales_monitor_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.monitor_history(clean_feed(read_feed(spark, tables_dir)))
+
+
+def sales_forecast_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.forecast_baseline(upsert.merge_loads(None, read_feed(spark, tables_dir)))

@@ -106,3 +106,29 @@ SALES_MISSING_DAYS = """SELECT store, min(date) AS first_day, max(date) AS last_
   count(DISTINCT date) AS days_reported,
   CAST(date_diff('day', min(date), max(date)) + 1 - count(DISTINCT date) AS BIGINT) AS missing_days
 FROM sales_feed WHERE date IS NOT NULL AND store IS NOT NULL GROUP BY store"""
+
+SALES_MONITOR_HISTORY = """
+WITH kept AS (
+    SELECT *, CAST(loaded_at AS DATE) AS load_date FROM sales_feed
+    WHERE date IS NOT NULL AND store IS NOT NULL AND item IS NOT NULL AND sales >= 0
+), days AS (SELECT DISTINCT load_date FROM kept)
+SELECT d.load_date, count(*) AS row_count, avg(sales) AS sales_mean, stddev_samp(sales) AS sales_std,
+       min(sales) AS sales_min, max(sales) AS sales_max, min(date) AS date_min, max(date) AS date_max,
+       count(DISTINCT store) AS store_count, count(DISTINCT item) AS item_count
+FROM days d JOIN kept k ON k.load_date <= d.load_date
+GROUP BY d.load_date
+"""
+
+SALES_FORECAST_BASELINE = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY date, store, item ORDER BY loaded_at DESC, sales DESC) AS place
+    FROM sales_feed WHERE date IS NOT NULL AND store IS NOT NULL AND item IS NOT NULL AND sales IS NOT NULL
+), current AS (SELECT date, store, item, sales FROM ranked WHERE place = 1 AND sales >= 0
+), judged AS (
+    SELECT a.store, a.sales, (SELECT avg(b.sales) FROM current b
+        WHERE b.store = a.store AND b.item = a.item AND b.date < a.date) AS forecast
+    FROM current a
+)
+SELECT store, count(*) AS forecasts, avg(sales) AS sales_mean, avg(abs(sales - forecast)) AS mae
+FROM judged WHERE forecast IS NOT NULL GROUP BY store
+"""

@@ -29,6 +29,8 @@ CASES = [
     ("sales_daily_totals", jobs.sales_daily_totals_job, sql.SALES_DAILY_TOTALS),
     ("sales_weekday_profile", jobs.sales_weekday_profile_job, sql.SALES_WEEKDAY_PROFILE),
     ("sales_top_items", jobs.sales_top_items_job, sql.SALES_TOP_ITEMS),
+    ("sales_monitor_history", jobs.sales_monitor_history_job, sql.SALES_MONITOR_HISTORY),
+    ("sales_forecast_baseline", jobs.sales_forecast_baseline_job, sql.SALES_FORECAST_BASELINE),
     ("sales_feed_upsert", jobs.sales_feed_upsert_job, sql.SALES_FEED_UPSERT),
     ("sales_missing_days", jobs.sales_missing_days_job, sql.SALES_MISSING_DAYS),
 ]
