@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import work_path
+
 VOCABULARY = (1 << 17) - 2
 ID_BITS = 17
 START, UNKNOWN = 0, (1 << ID_BITS) - 1
@@ -41,7 +43,9 @@ def vocabulary(docs: DataFrame, text: str = "text", size: int = VOCABULARY) -> D
     Words as frequent as the first one left out are left out too. The start of a text has id 0.
     """
     words = docs.select(F.explode(F.split(plain_words(F.col(text)), " ")).alias("word")).where("word <> ''")
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    path = work_path(docs.sparkSession, "word_counts")
+    words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
+    counts = docs.sparkSession.read.parquet(path)
     by_count = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words"))
     more = F.sum("words").over(Window.orderBy(F.desc("n")))  # one row for each distinct count
     least = by_count.withColumn("more", more).where(F.col("more") <= size).agg(F.min("n")).first()[0]
