@@ -104,8 +104,10 @@ def score_documents(docs: DataFrame, corpus: DataFrame, text: str = "text", key:
         .join(table.hint("merge"), "pair", "left")
         .join(F.broadcast(own), F.col("pair").bitwiseAND(UNKNOWN) == F.col("_id"), "left")
     )
-    return scored.groupBy(key).agg(
-        F.count("pair").alias("n_words"),
-        F.sum(F.coalesce("_after", "_alone")).alias("log_score"),
-        F.avg(F.coalesce("_after", "_alone")).alias("word_score"),
+    value = F.coalesce("_after", "_alone")
+    # The mean comes from the sum and the count, so that the shuffle by key carries no third aggregate.
+    return (
+        scored.groupBy(key)
+        .agg(F.count("pair").alias("n_words"), F.sum(value).alias("log_score"))
+        .withColumn("word_score", F.try_divide("log_score", "n_words"))
     )
