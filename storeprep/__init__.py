@@ -13,4 +13,3 @@ from pyspark import cloudpickle
 # executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__all__ = ["schemas"]

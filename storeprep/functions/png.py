@@ -25,7 +25,7 @@ ADAM7 = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (
 
 
 class DecodeError(ValueError):
-    """The bytes are not a PNG image this decoder can read."""
+    """The bytes are not an image that can be read."""
 
 
 def is_png(data: bytes) -> bool:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import png, resample
+from ..functions import jpeg, png, resample
 
 # Upper size of one output Arrow batch in pixel bytes.
 OUTPUT_BATCH_BYTES = 32 * 1024 * 1024
@@ -35,7 +35,7 @@ def _decode_one(content: bytes | None, size: tuple[int, int] | None):
     if not content:
         return None, None, None, None, EMPTY
     try:
-        mode, samples = png.decode(content)
+        mode, samples = (jpeg if content.startswith(jpeg.START) else png).decode(content)
     except (png.DecodeError, ValueError):
         return None, None, None, None, UNDECODABLE
     if size is None:
@@ -81,12 +81,11 @@ def decode_frames(
     channel) or 'none' (size and mode only).
     """
     keys = [c for c in files.columns if c != content_col]
-    arrow_keys = [
-        (k, pa.int64() if files.schema[k].dataType.typeName() == "long" else pa.string()) for k in keys
-    ]
+    arrow_types = {"long": pa.int64(), "double": pa.float64(), "string": pa.string()}
     for k in keys:
-        if files.schema[k].dataType.typeName() not in ("long", "string"):
-            raise TypeError(f"key column {k} must be a string or bigint")
+        if files.schema[k].dataType.typeName() not in arrow_types:
+            raise TypeError(f"key column {k} must be a string, bigint or double")
+    arrow_keys = [(k, arrow_types[files.schema[k].dataType.typeName()]) for k in keys]
     schema = _output_schema(arrow_keys, output)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,7 +29,7 @@ from ..operators.joins import join_small
 from ..operators.monitoring import label_summary as summarize_labels
 from ..operators.monitoring import run_timestamp
 from ..operators.ordinal import with_ordinal
-from ..session import work_path
+from ..session import checkpoint_root, work_path
 from ..sinks import WIDE_ROW_OPTIONS, save_record, write_table
 from ..sources import read_table
 from ..sources import frames as src
@@ -128,6 +128,12 @@ def decode_listed(
     return frame_ops.decode_frames(dealt, size=size, output=output)
 
 
+def decode_in_place(files: DataFrame, output: str = "none", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded frames without their ordinal, each decoded where its file was read: no shuffle."""
+    listed = src.keep_suffixes(src.listing(files, keep=("content", *keep)))
+    return frame_ops.decoded(frame_ops.decode_frames(listed, output=output))
+
+
 def frame_decode(files: DataFrame) -> DataFrame:
     return frame_ops.decoded(decode_listed(files)).select(
         "folder", "frame_idx", "file_name", "mode", "width", "height", "rgb"
@@ -151,18 +157,15 @@ def frame_quarantine(files: DataFrame, output_path: str) -> DataFrame:
 
 def frame_format_profile(files: DataFrame) -> DataFrame:
     """Decoded frames per folder, colour mode and size, with their summed file lengths."""
-    result = frame_ops.decoded(decode_listed(files, output="none", keep=("length",)))
-    return result.groupBy("folder", "mode", "width", "height").agg(
+    return decode_in_place(files).groupBy("folder", "mode", "width", "height").agg(
         F.count(F.lit(1)).alias("frames"), F.sum("length").cast("long").alias("bytes")
     )
 
 
 def frame_mean_color(files: DataFrame) -> DataFrame:
     """Mean R, G and B per decoded frame at its own size, with the file's landing time."""
-    ordered = ordered_frames(files).join(
-        files.select("path", F.unix_micros("modified_at").alias("at_us")), "path"
-    )
-    result = frame_ops.decoded(decode_listed(files, output="mean", ordered=ordered, keep=("at_us",)))
+    timed = files.withColumn("at_us", F.unix_micros("modified_at"))
+    result = decode_in_place(timed, output="mean", keep=("at_us",))
     return result.select(
         "folder",
         "file_name",
@@ -184,7 +187,7 @@ def label_summary(labels: DataFrame) -> DataFrame:
 def frame_label_counts(files: DataFrame, labels: DataFrame) -> DataFrame:
     """Decodable frames and label rows per folder, counted independently."""
     listed = src.keep_suffixes(src.listing(files)).select("folder").distinct()
-    decodable = frame_ops.decoded(decode_listed(files, output="none")).groupBy("folder").agg(
+    decodable = decode_in_place(files).groupBy("folder").agg(
         F.count(F.lit(1)).alias("image_count")
     )
     label_count = labels.groupBy("folder").agg(F.count(F.lit(1)).alias("label_count"))
@@ -221,9 +224,7 @@ def frame_alignment_audit(files: DataFrame, labels: DataFrame) -> DataFrame:
     ordered = ordered_frames(files)
     scanned = label_rows(labels)
     listed = ordered.groupBy("folder").agg(F.count(F.lit(1)).alias("listed"))
-    decodable = frame_ops.decoded(decode_listed(files, output="none", ordered=ordered)).groupBy(
-        "folder"
-    ).agg(F.count(F.lit(1)).alias("decodable"))
+    decodable = decode_in_place(files).groupBy("folder").agg(F.count(F.lit(1)).alias("decodable"))
     label_counts = scanned.groupBy("folder").agg(
         F.count(F.lit(1)).alias("labels"), F.count_if(F.col("label").isNull()).alias("blank_labels")
     )
@@ -274,6 +275,8 @@ def frame_duplicate_content(files: DataFrame) -> DataFrame:
     hashed = files.where(F.col("length") > 0).select(
         "path", "modified_at", "length", F.sha2("content", 256).alias("digest")
     )
+    checkpoint_root(files.sparkSession)
+    hashed = hashed.checkpoint()  # narrow, and read twice below: every file is hashed once
     groups = (
         hashed.groupBy("digest", "length")
         .agg(

@@ -13,7 +13,7 @@ Everything is a native Spark expression; no line goes through Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import (
@@ -26,12 +26,32 @@ from ..functions.parsing import (
     strip_line_end,
 )
 from ..operators.joins import join_small
+from ..operators.ordinal import with_ordinal
 
 # The header a sales upload is expected to carry, byte for byte.
 EXPECTED_HEADER = "date,store,item,sales"
 EXPECTED_NAMES = ("date", "store", "item", "sales")
 
 
+def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All CSV files below ``folder`` as lines: source_file (the path below it), line_no and line.
+
+    A file may be split over several tasks. Its order is rebuilt from where each split starts and an id
+    taken at the scan, which rises through a split, so a file of any size can be read.
+    """
+    base = folder.rstrip("/").split("://")[-1].removeprefix("file:")
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    raw = reader.text(folder).select(
+        F.substring_index(path, base + "/", -1).alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_seen"),
+        F.col("value").alias("line"),
+    )
+    numbered = with_ordinal(raw, "source_file", ["_split", "_seen"], "_at")
+    return numbered.select("source_file", (F.col("_at") + 1).alias("line_no"), "line")
+
+
 def is_data_line() -> Column:
     """A line after the header that is not empty once its carriage return is removed."""
     return (F.col("line_no") > 1) & (strip_line_end(F.col("line")) != "")

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("sales_feed", "sales_csv_lines", "frame_files", "frame_labels")
+TABLES = ("sales_feed", "sales_csv_lines", "frame_files", "frame_labels", "camera_jpegs", "camera_label_lines")
 
 
 def duck(tables_dir: str, sql: str):
