@@ -20,6 +20,8 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_CHARS_COMPARED = 200
@@ -87,10 +89,17 @@ def _word_counts(text: Column) -> Column:
 
 
 def _char_counts(text: Column) -> Column:
-    counts = {c: F.length(text) - F.length(F.regexp_replace(text, f"{p}+", "")) for c, p in CHAR_CLASSES.items()}
-    known = sum(counts.values(), F.lit(0))
-    counts["other"] = F.length(text) - known
-    return F.array(*[F.struct(F.lit(c).alias("name"), n.alias("n")) for c, n in counts.items()])
+    """Counts of a text's characters by class. Each class is taken out before the next one is sought."""
+    entry = lambda name, n: F.struct(F.lit(name).alias("name"), n.alias("n"))
+
+    def counted(left, classes, found):
+        if not classes:
+            return F.array(*found, entry("other", F.length(left)))
+        (name, pattern), *others = classes
+        without = F.regexp_replace(left, f"{pattern}+", "")
+        return _let(without, lambda w: counted(w, others, [*found, entry(name, F.length(left) - F.length(w))]))
+
+    return _let(text, lambda t: counted(t, list(CHAR_CLASSES.items()), []))
 
 
 def measure(docs: DataFrame, text: str = "text", only: tuple[str, ...] = ()) -> DataFrame:
@@ -120,21 +129,24 @@ def measure(docs: DataFrame, text: str = "text", only: tuple[str, ...] = ()) ->
 
 def language_references(measured: DataFrame, lang: str = "lang") -> list[dict[str, dict[str, float]]]:
     """For each language of the corpus, the shares of its character classes and common words."""
-    known = measured.where(F.col(lang).isNotNull())
-    sizes = {r[0]: r[1] for r in known.groupBy(lang).count().where(F.col("count") > 0).orderBy(F.desc("count")).limit(1000).collect()}
-    total = sum(sizes.values())
-    kept = [k for k, n in sizes.items() if 1000 * n >= total]
-    pooled = None
-    for kind in ("char_counts", "word_counts"):
-        one = (
-            known.where(F.col(lang).isin(kept))
-            .select(F.col(lang).alias("lang"), F.lit(kind).alias("kind"), F.explode(kind).alias("c"))
-            .groupBy("lang", "kind", "c.name")
-            .agg(F.sum("c.n").alias("n"))
-        )
-        pooled = one if pooled is None else pooled.union(one)
-    found: dict = defaultdict(lambda: {"char_counts": {}, "word_counts": {}})
-    for r in pooled.collect() if kept else []:
+    checkpoint_root(measured.sparkSession)
+    kinds = ("char_counts", "word_counts")
+    count = lambda kind, name, n: F.struct(F.lit(kind).alias("kind"), name.alias("name"), n.cast("long").alias("n"))
+    counts = [F.transform(kind, lambda c: count(kind, c["name"], c["n"])) for kind in kinds]
+    counts.append(F.array(count("texts", F.lit(""), F.lit(1))))
+    # One pass over the texts gives the counts and the sizes of the languages.
+    pooled = (
+        measured.where(F.col(lang).isNotNull())
+        .select(F.col(lang).alias("lang"), F.explode(F.concat(*counts)).alias("c"))
+        .groupBy("lang", "c.kind", "c.name")
+        .agg(F.sum("c.n").alias("n"))
+        .checkpoint()
+    )
+    sizes = pooled.where("kind = 'texts'")
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    kept = [r["lang"] for r in sizes.where(1000 * F.col("n") >= total).collect()]  # at most 1000
+    found: dict = defaultdict(lambda: {kind: {} for kind in kinds})
+    for r in pooled.where(F.col("lang").isin(kept) & F.col("kind").isin(*kinds)).collect() if kept else []:
         found[r["lang"]][r["kind"]][r["name"]] = r["n"]
     return [
         {kind: {name: n / max(1, sum(c.values())) for name, n in sorted(c.items())} for kind, c in found[k].items()}
