@@ -3,8 +3,10 @@
 Tokens are first added up by cell, each combination of the dimensions. Iterative proportional fitting
 then rakes the cells' weights: for one dimension after another, all cells of a value are scaled until
 they add up to the value's target, again and again until all targets hold at once. A cell's weight per
-token gives the chance with which each of its documents is kept, scaled so that the largest chance is
-1. Whether a document stays depends on a hash of its key, so a run that is repeated keeps the same ones.
+token, times one factor for all cells, gives the chance with which each of its documents is kept, at most 1.
+The factor is the one with which the mix holds ``share`` of the corpus's tokens. So a cell too small for its
+target is kept whole and takes nothing from the others, which fill the mix in proportion to their weights.
+Whether a document stays depends on a hash of its key, so a run that is repeated keeps the same ones.
 
 Targets are the shares of today raised to a power below 1 (``flatness``), which gives small sources more
 room without setting each by hand. Everything is built-in column functions.
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from ..operators.joins import fits_broadcast
 
 FLATNESS = 0.8
+SHARE = 0.5  # the larger the mix, the more cells are kept whole and fall short of their targets
 TOLERANCE = 0.001
 MAX_ROUNDS = 40
 ROUNDS_AT_ONCE = 4
@@ -66,12 +69,32 @@ def rake(cells: DataFrame, dimensions: Sequence[str], flatness: float = FLATNESS
     return fitted.select(*cells.columns, "weight")
 
 
-def add_chances(docs: DataFrame, dimensions: Sequence[str], tokens: str = "tokens", flatness: float = FLATNESS) -> DataFrame:
+def fill_factor(fitted: DataFrame, share: float = SHARE) -> float:
+    """The factor c for which the cells' ``least(tokens, c * weight)`` add up to ``share`` of all tokens.
+
+    Cells that the factor fills are set aside and the others share what is left, until no more fill up.
+    """
+    total = fitted.agg(F.sum("tokens")).first()[0] or 0
+    factor, whole = 0.0, -1
+    while True:
+        full = F.lit(factor) * F.col("weight") >= F.col("tokens")
+        r = fitted.agg(
+            F.coalesce(F.sum(F.when(full, F.col("tokens"))), F.lit(0)).alias("whole"),
+            F.sum(F.when(~full, F.col("weight"))).alias("open"),
+        ).first()
+        if r["whole"] <= whole or not r["open"]:
+            return factor
+        factor, whole = max(factor, (share * total - r["whole"]) / r["open"]), r["whole"]
+
+
+def add_chances(
+    docs: DataFrame, dimensions: Sequence[str], tokens: str = "tokens", flatness: float = FLATNESS, share: float = SHARE
+) -> DataFrame:
     """``docs`` plus ``chance``, the probability with which each row belongs in the mix."""
     cells = docs.groupBy(*dimensions).agg(F.sum(tokens).alias("tokens")).checkpoint()
-    fitted = rake(cells, dimensions, flatness).withColumn("_rate", F.col("weight") / F.col("tokens"))
-    top = fitted.agg(F.max("_rate")).first()[0] or 1.0
-    chances = fitted.select(*[F.col(d).alias(f"_{d}") for d in dimensions], (F.col("_rate") / top).alias("chance")).checkpoint()
+    fitted = rake(cells, dimensions, flatness)
+    chance = F.least(F.lit(fill_factor(fitted, share)) * F.col("weight") / F.col("tokens"), F.lit(1.0))
+    chances = fitted.select(*[F.col(d).alias(f"_{d}") for d in dimensions], chance.alias("chance")).checkpoint()
     match = F.lit(True)
     for d in dimensions:
         match = match & docs[d].eqNullSafe(chances[f"_{d}"])

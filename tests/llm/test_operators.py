@@ -238,6 +238,18 @@ def test_raking_meets_all_targets(spark):
             assert sums[value] / total == pytest.approx(n**0.5 / roots, rel=0.01)
 
 
+def test_tiny_source_does_not_shrink_the_mix(spark):
+    rng = random.Random(7)
+    rows = [(s, t, rng.randint(50, 500)) for s, n in (("x", 900), ("y", 300), ("z", 60)) for t in "12" for _ in range(n)]
+    for more in ([], [("new", "1", 10)]):
+        docs = spark.createDataFrame(rows + more, "source string, topic string, tokens long")
+        for share in (0.5, 0.9, 1.0):
+            found = mixing.add_chances(docs, ["source", "topic"], share=share).collect()
+            held = sum(r.chance * r.tokens for r in found) / sum(r.tokens for r in found)
+            assert held == pytest.approx(share, rel=1e-6) and max(r.chance for r in found) <= 1
+            assert all(r.chance == 1 for r in found if r.source == "new")
+
+
 def test_mix_of_odd_rows(odd):
     assert mixing.mix_documents(odd).columns == odd.columns
     assert mixing.mix_documents(odd.where("false")).count() == 0
