@@ -4,30 +4,33 @@ Stupid backoff on word pairs: a word after another scores the share of the first
 the pair makes up, if the corpus has the pair at least twice; otherwise ``BACKOFF`` times the word's own
 share of the corpus. A text's score is the sum of the logarithms.
 
-Counts and scores are joins and aggregations. Word counts give a vocabulary of at most ``VOCABULARY``
-words, frequent ones first; all other words count together as one unknown word. With it, a pair of words
-is one whole number. Pairs are counted over the corpus in a table partitioned by that number, the pairs of the
-texts to score are joined to it, and logarithms are added up for each document. Both tables grow with the
-corpus; only the vocabulary, whose size is fixed, is sent to every task. A pair that is in every document
-is added up before the shuffle when counting, and adaptive execution splits it in the join.
+Every distinct word and every pair has its own count, however large the corpus. Counts and scores are joins
+and aggregations over tables partitioned by word and by pair, which grow with the corpus. A word's code is a
+64-bit hash below zero, but the ``FREQUENT`` most frequent words have short numbers instead: their counts are
+sent to every task, so that the joins hold no word common enough to overload one, and a pair of them is one
+short number too. A pair that is in every document is added up before the shuffle when counting, and adaptive
+execution splits it in the join.
 
 Words are lower-cased runs of letters. Texts without words (NULL, empty) have no score.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import work_path
 
-VOCABULARY = (1 << 17) - 2
+FREQUENT = (1 << 17) - 1
 ID_BITS = 17
-START, UNKNOWN = 0, (1 << ID_BITS) - 1
+START = 0
+SIGN, MOST = -(1 << 63), (1 << 63) - 1
 BACKOFF = 0.4
 LEAST_PAIRS = 2
 
@@ -37,10 +40,11 @@ def plain_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), "[^\\p{L}]+", " "))
 
 
-def vocabulary(docs: DataFrame, text: str = "text", size: int = VOCABULARY) -> DataFrame:
-    """``(id, word, n)``: at most ``size`` most frequent words, and what all others add up to.
+def word_counts(docs: DataFrame, text: str = "text", frequent: int = FREQUENT) -> tuple[DataFrame, DataFrame]:
+    """``(code, word, n)`` of at most ``frequent`` most frequent words, and ``(code, n)`` of all others.
 
-    Words as frequent as the first one left out are left out too. The start of a text has id 0.
+    Words as frequent as the first one left out of the first table are in the second. The start of a text
+    has code 0.
     """
     words = docs.select(F.explode(F.split(plain_words(F.col(text)), " ")).alias("word")).where("word <> ''")
     path = work_path(docs.sparkSession, "word_counts")
@@ -48,66 +52,94 @@ def vocabulary(docs: DataFrame, text: str = "text", size: int = VOCABULARY) -> D
     counts = docs.sparkSession.read.parquet(path)
     by_count = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words"))
     more = F.sum("words").over(Window.orderBy(F.desc("n")))  # one row for each distinct count
-    least = by_count.withColumn("more", more).where(F.col("more") <= size).agg(F.min("n")).first()[0]
-    known = counts.where(F.col("n") >= F.lit(least if least is not None else 1 << 62))
-    ranked = known.withColumn("id", F.row_number().over(Window.orderBy(F.desc("n"), "word")))  # at most ``size`` rows
-    rest = counts.agg(F.sum("n")).first()[0] or 0
-    kept = ranked.agg(F.sum("n")).first()[0] or 0
-    ends = docs.sparkSession.createDataFrame(
-        [(START, None, docs.count()), (UNKNOWN, None, rest - kept)], "id int, word string, n long"
-    )
-    return ranked.select("id", "word", "n").union(ends)
+    least = by_count.withColumn("more", more).where(F.col("more") <= frequent).agg(F.min("n")).first()[0]
+    known = F.col("n") >= F.lit(least if least is not None else MOST)
+    rank = F.row_number().over(Window.orderBy(F.desc("n"), "word"))  # at most ``frequent`` rows
+    ranked = counts.where(known).select(rank.cast("long").alias("code"), "word", "n")
+    start = docs.sparkSession.createDataFrame([(START, None, docs.count())], "code long, word string, n long")
+    return ranked.union(start), counts.where(~known).select(F.xxhash64("word").bitwiseOR(F.lit(SIGN)).alias("code"), "n")
+
 
+def word_pairs(docs: DataFrame, common: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``(key, pair, first, second)`` for each word of each document, after the word before it.
+
+    ``pair`` stands for both words. Their codes are in ``first`` and ``second`` only if ``pair`` is a hash
+    (below zero); otherwise it is made of them.
+    """
+    ids = {r["word"]: r["code"] for r in common.where("word IS NOT NULL").select("word", "code").collect()}
 
-def word_pairs(docs: DataFrame, words: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``(key, pair)`` for each word of each document; pair is the word before and the word, by id."""
-    ids = {r["word"]: r["id"] for r in words.where("word IS NOT NULL").select("word", "id").collect()}
+    def code(word: str) -> int:
+        found = ids.get(word)
+        return (xxhash.xxh64_intdigest(word, 42) | 1 << 63) - (1 << 64) if found is None else found
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<struct<pair: long, first: long, second: long>>")
     def pairs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            ends, found = [0], []
+            ends, found = [0], [np.zeros(0, np.int64)]
+            starts = []
             for value in batch:
                 own = (value.as_py() or "").split()
-                codes = np.fromiter((ids.get(w, UNKNOWN) for w in own), np.int64, len(own))
-                before = np.concatenate([[START], codes[:-1]]) if len(codes) else codes
-                found.append(before << ID_BITS | codes)
-                ends.append(ends[-1] + len(codes))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found) if found else [], pa.int64()))
-
-    return docs.select(F.col(key), F.explode_outer(pairs(plain_words(F.col(text)))).alias("pair"))
-
-
-def score_documents(docs: DataFrame, corpus: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+                starts += [ends[-1]] if own else []
+                found.append(np.fromiter(map(code, own), np.int64, len(own)))
+                ends.append(ends[-1] + len(own))
+            second = np.concatenate(found)
+            first = np.roll(second, 1)
+            first[starts] = START
+            short = (first >= 0) & (second >= 0)
+            hashed = first * np.int64(-7046029254386353131) + second | np.int64(SIGN)
+            pair = np.where(short, first << ID_BITS | second, hashed)
+            fields = [pa.array(pair), pa.array(first, mask=short), pa.array(second, mask=short)]
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["pair", "first", "second"]))
+
+    return docs.select(F.col(key), F.explode_outer(pairs(plain_words(F.col(text)))).alias("_p")).select(key, "_p.*")
+
+
+def score_documents(
+    docs: DataFrame, corpus: DataFrame, text: str = "text", key: str = "doc_id", frequent: int = FREQUENT
+) -> DataFrame:
     """``(key, n_words, log_score, word_score)`` for each key of ``docs`` under the model of ``corpus``.
 
     ``log_score`` is the natural logarithm of the text's score and ``word_score`` the mean over its words.
-    Rows with equal keys count as one text.
+    Rows with equal keys count as one text. A word that the corpus lacks counts as if it had it once.
+    ``frequent`` (at most ``FREQUENT``) changes how words are looked up, not the scores.
     """
-    words = vocabulary(corpus, text).checkpoint()
-    total = words.where(F.col("id") != START).agg(F.sum("n")).first()[0] or 1
-    own = words.select(F.col("id").alias("_id"), F.log(BACKOFF * F.greatest("n", F.lit(1)) / total).alias("_alone"))
-    first = words.select(F.col("id").alias("_first"), F.col("n").alias("_first_n"))
-    known = (F.col("pair").bitwiseAND(UNKNOWN) != UNKNOWN) & (F.shiftright("pair", ID_BITS) != UNKNOWN)
+    common, others = word_counts(corpus, text, frequent)
+    common = common.checkpoint()
+    total = (common.where(F.col("code") != START).agg(F.sum("n")).first()[0] or 0) + (others.agg(F.sum("n")).first()[0] or 0)
     counted = (
-        word_pairs(corpus, words, text, key)
-        .where(known)
+        word_pairs(corpus, common, text, key)
+        .where("pair IS NOT NULL")
         .groupBy("pair")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= LEAST_PAIRS)
     )
-    table = counted.join(F.broadcast(first), F.shiftright("pair", ID_BITS) == F.col("_first")).select(
-        "pair", F.log(F.col("_n") / F.col("_first_n")).cast("float").alias("_after")
+    # A pair in the corpus is divided by its first word's count; otherwise the second word's count is a factor.
+    seen = F.col("_n").isNotNull()
+    first = F.coalesce("first", F.shiftright("pair", ID_BITS))
+    second = F.coalesce("second", F.col("pair").bitwiseAND((1 << ID_BITS) - 1))
+    looked_up = (
+        word_pairs(docs, common, text, key)
+        .join(counted.hint("merge"), "pair", "left")
+        .select(
+            key,
+            "pair",
+            F.when(seen, first).otherwise(second).alias("_word"),
+            F.when(seen, -1).otherwise(1).alias("_sign"),
+            F.when(seen, F.log("_n")).otherwise(F.lit(math.log(BACKOFF / max(1, total)))).alias("_part"),
+        )
+        .join(F.broadcast(common.select(F.col("code").alias("_word"), F.log("n").alias("_log"))), "_word", "left")
     )
-    scored = (
-        word_pairs(docs, words, text, key)
-        .join(table.hint("merge"), "pair", "left")
-        .join(F.broadcast(own), F.col("pair").bitwiseAND(UNKNOWN) == F.col("_id"), "left")
+    # What needs no other word's count is one row for each key, dealt out evenly by a number that no word has.
+    rare = F.col("_word") < 0
+    value = F.when(F.col("pair").isNotNull(), F.col("_part") + F.col("_sign") * F.coalesce("_log", F.lit(0.0)))
+    sums = looked_up.groupBy(key, F.when(rare, F.col("_word")).otherwise(F.xxhash64(key).bitwiseAND(F.lit(MOST))).alias("code")).agg(
+        F.count("pair").alias("_words"), F.sum(value).alias("_value"), F.sum(F.when(rare, F.col("_sign"))).alias("_times")
     )
-    value = F.coalesce("_after", "_alone")
+    whole = F.col("_value") + F.coalesce(F.col("_times") * F.log("n"), F.lit(0.0))
     # The mean comes from the sum and the count, so that the shuffle by key carries no third aggregate.
     return (
-        scored.groupBy(key)
-        .agg(F.count("pair").alias("n_words"), F.sum(value).alias("log_score"))
+        sums.join(others.hint("merge"), "code", "left")
+        .groupBy(key)
+        .agg(F.sum("_words").alias("n_words"), F.sum(whole).alias("log_score"))
         .withColumn("word_score", F.try_divide("log_score", "n_words"))
     )

@@ -255,7 +255,8 @@ def test_mix_of_odd_rows(odd):
     assert mixing.mix_documents(odd.where("false")).count() == 0
 
 
-def test_backoff_scores_by_brute_force(spark, odd):
+@pytest.mark.parametrize("frequent", [language_model.FREQUENT, 6, 0])
+def test_backoff_scores_by_brute_force(spark, odd, frequent):
     words = {}
     for r in odd.collect():
         words.setdefault(r.doc_id, []).append(re.findall(r"[^\W\d_]+", (r.text or "").lower()))
@@ -269,7 +270,7 @@ def test_backoff_scores_by_brute_force(spark, odd):
             n = pairs[a, b]
             yield np.log(n / (single[a] if a else single_start) if n >= 2 else 0.4 * single[b] / total)
 
-    for r in language_model.score_documents(odd, odd).collect():
+    for r in language_model.score_documents(odd, odd, frequent=frequent).collect():
         scores = [s for t in words[r.doc_id] for s in score(t)]
         assert r.n_words == len(scores)
         assert r.log_score == (pytest.approx(sum(scores), rel=1e-5) if scores else None)
