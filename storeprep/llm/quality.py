@@ -6,8 +6,10 @@ words are held against those of each language in the corpus, by Jensen-Shannon d
 text is kept if it is close enough to some language in both. Short texts spread widely by chance, so
 each comparison needs a minimum length and passes below it.
 
-The language references are pooled counts over all documents of a language; languages with under one
-document in a thousand have none, which bounds their number. Everything is built-in column functions.
+The language references are pooled counts over all documents of a language. Every text is held against the
+languages with at least one document in a thousand. The references of smaller languages are joined: a text
+of such a language is also held against its own, and a text without a named language against all of them.
+So rare languages cost the other texts nothing. Everything is built-in column functions.
 
 * NULL, empty and blank texts have no words and are not kept.
 * Without any reference (no language is named) only the rules on the text alone apply.
@@ -16,6 +18,7 @@ document in a thousand have none, which bounds their number. Everything is built
 from __future__ import annotations
 
 from collections import defaultdict
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,7 @@ MIN_CHARS_COMPARED = 200
 MIN_WORDS_COMPARED = 100
 MAX_CHAR_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.4
+MAX_SENT = 10_000  # references of smaller languages that are sent to every task, at some 2 KB each
 BLANK = "[ \\t-\\r]+"
 
 # Frequent function words of English, German, French and Spanish.
@@ -127,7 +131,30 @@ def measure(docs: DataFrame, text: str = "text", only: tuple[str, ...] = ()) ->
     return docs.select("*", F.explode(F.array(one)).alias("_measures")).select(*docs.columns, "_measures.*")
 
 
-def language_references(measured: DataFrame, lang: str = "lang") -> list[dict[str, dict[str, float]]]:
+class References(NamedTuple):
+    """Shares of character classes and common words by language."""
+
+    large: list[dict[str, dict[str, float]]]
+    #: ``(_lang, _small)``: what texts of a smaller language, or of none (NULL), are held against as well.
+    small: DataFrame | None
+
+
+def _small_references(pooled: DataFrame, large: list[str], kinds: tuple[str, ...]) -> DataFrame:
+    """The references of all languages but the ``large`` ones, by language, and all of them under NULL."""
+    shares = pooled.where(~F.col("lang").isin(large) & F.col("kind").isin(*kinds)).groupBy("lang")
+    entries = lambda kind: F.collect_list(F.when(F.col("kind") == kind, F.struct("name", "n")))
+    part = lambda kind: F.aggregate(kind, F.lit(0).cast("long"), lambda a, c: a + c["n"])
+    share = lambda kind: F.map_from_entries(
+        F.transform(kind, lambda c: F.struct(c["name"], c["n"] / F.greatest(part(kind), F.lit(1))))
+    )
+    own = shares.agg(*[entries(kind).alias(kind) for kind in kinds]).select(
+        F.col("lang").alias("_lang"), F.struct(*[share(kind).alias(kind) for kind in kinds]).alias("_own")
+    )
+    every = own.agg(F.collect_list("_own").alias("_small")).select(F.lit(None).cast("string").alias("_lang"), "_small")
+    return own.select("_lang", F.array("_own").alias("_small")).union(every).checkpoint()
+
+
+def language_references(measured: DataFrame, lang: str = "lang") -> References:
     """For each language of the corpus, the shares of its character classes and common words."""
     checkpoint_root(measured.sparkSession)
     kinds = ("char_counts", "word_counts")
@@ -148,10 +175,11 @@ def language_references(measured: DataFrame, lang: str = "lang") -> list[dict[st
     found: dict = defaultdict(lambda: {kind: {} for kind in kinds})
     for r in pooled.where(F.col("lang").isin(kept) & F.col("kind").isin(*kinds)).collect() if kept else []:
         found[r["lang"]][r["kind"]][r["name"]] = r["n"]
-    return [
+    large = [
         {kind: {name: n / max(1, sum(c.values())) for name, n in sorted(c.items())} for kind, c in found[k].items()}
         for k in sorted(found)
     ]
+    return References(large, _small_references(pooled, kept, kinds) if sizes.count() > len(kept) else None)
 
 
 def distance(counts: Column, reference: Column) -> Column:
@@ -172,29 +200,35 @@ def distance(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(twice / 2, F.lit(0.0)))
 
 
-def _nearest(counts: Column, references: list[dict[str, float]]) -> Column:
-    maps = [F.create_map(*[F.lit(x) for pair in r.items() for x in pair]) for r in references]
-    return F.least(*[distance(counts, m) for m in maps], F.lit(1.0))
+def _nearest(kind: str, references: References) -> Column:
+    counts = F.col(kind)
+    maps = [F.create_map(*[F.lit(x) for pair in r[kind].items() for x in pair]) for r in references.large]
+    found = [distance(counts, m) for m in maps]
+    if references.small is not None:
+        found.append(F.array_min(F.transform("_small", lambda r: distance(counts, r[kind]))))  # NULL if there are none
+    return F.least(*found, F.lit(1.0))
 
 
-def judge(measured: DataFrame, references: list[dict[str, dict[str, float]]]) -> DataFrame:
+def judge(measured: DataFrame, references: References, lang: str = "lang") -> DataFrame:
     """``measured`` plus the verdict: ``base_failed``, the two distances to the nearest language, ``kept``."""
+    columns = measured.columns
+    if references.small is not None:
+        small = F.broadcast(references.small) if references.small.count() <= MAX_SENT else references.small.hint("merge")
+        measured = measured.join(small, measured[lang].eqNullSafe(small["_lang"]), "left")
     n_words, repeats = F.col("word_figures.n_words"), F.col("word_figures.n_repeat_words")
     failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n_words)
     far = F.lit(False)
     distances = {}
-    if references:
-        distances = {
-            "char_distance": _nearest(F.col("char_counts"), [r["char_counts"] for r in references]),
-            "word_distance": _nearest(F.col("word_counts"), [r["word_counts"] for r in references]),
-        }
+    if references.large or references.small is not None:
+        distances = {"char_distance": _nearest("char_counts", references), "word_distance": _nearest("word_counts", references)}
         long_enough = F.aggregate("char_counts", F.lit(0), lambda a, c: a + c["n"]) >= MIN_CHARS_COMPARED
         far = (long_enough & (F.col("char_distance") > MAX_CHAR_DISTANCE)) | (
             (n_words >= MIN_WORDS_COMPARED) & (F.col("word_distance") > MAX_WORD_DISTANCE)
         )
     else:
         distances = {n: F.lit(None).cast("double") for n in ("char_distance", "word_distance")}
-    return measured.withColumns({**distances, "base_failed": failed}).withColumn("kept", ~failed & ~far)
+    judged = measured.withColumns({**distances, "base_failed": failed}).withColumn("kept", ~failed & ~far)
+    return judged.select(*columns, *distances, "base_failed", "kept")
 
 
 def drop_poor_texts(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:

@@ -135,6 +135,21 @@ def test_quality_keeps_prose_only(spark):
     assert quality.drop_poor_texts(docs.where("false")).count() == 0
 
 
+def test_quality_keeps_prose_of_rare_languages(spark):
+    rng = random.Random(10)
+    rare = ["नदी के पास एक घर है और सुबह का पानी ठंडा है", "البيت قريب من النهر والماء بارد في الصباح والطريق طويل بين الجبل والقرية القديمة"]
+    rows = [(i, prose(rng, "aa", 120), "aa") for i in range(2500)]
+    for i, text in enumerate(rare):
+        words = text.split()
+        more = [" ".join(rng.choice(words) for _ in range(150)) for _ in range(2)]
+        rows += [(9000 + 2 * i, more[0], f"r{i}"), (9001 + 2 * i, more[1], None)]
+    # Deliberately corrupted text, made up for this test.
+    rows += [(i, "#$% ".join(prose(rng, "aa", 150).upper().split()), lang) for i, lang in ((9100, "aa"), (9101, None))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality.drop_poor_texts(docs).select("doc_id").collect()}
+    assert {9000, 9001, 9002, 9003} <= kept and not kept & {9100, 9101}
+
+
 def test_distance_matches_formula(spark):
     p, q = {"a": 3, "b": 1}, {"a": 0.25, "c": 0.75}
     counts = F.array(*[F.struct(F.lit(k).alias("name"), F.lit(v).alias("n")) for k, v in p.items()])
