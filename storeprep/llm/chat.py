@@ -14,7 +14,8 @@ Each given turn yields one rendered fragment, and the fragments in order of ``po
 conversation. Marks like ``<|user|>`` within a text are broken up, so a text cannot open a turn.
 
 * Turns are ordered by turn number (NULL first), then role and text; turns that repeat are kept.
-* Unknown and NULL roles cost little to replace. NULL texts are empty. Turns without a conversation are left out.
+* Unknown and NULL roles cost little to replace. NULL texts are empty.
+* A turn without a conversation (NULL) is repaired and rendered as a conversation of its own, at position 0.
 """
 
 from __future__ import annotations
@@ -135,10 +136,16 @@ def format_conversations(
     turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text", block: int = BLOCK
 ) -> DataFrame:
     """One row for each given turn: its position, what was done with it, and its rendered fragment."""
-    given = turns.where(F.col(conversation).isNotNull()).select(
+    given = turns.select(
         F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), F.lower(F.trim(role)).alias("given_role"), F.col(text).alias("text")
     )
-    placed = with_ordinal(given, "conversation", ["turn"], "position").withColumn("block", F.floor(F.col("position") / block))
+    alone = (
+        given.where("conversation IS NULL")
+        .withColumns({"position": F.lit(0).cast("long"), "roles": F.array("given_role")})
+        .withColumn("states", _chains(F.array(_cost_tables("roles"))))
+        .withColumn("repair", _repairs("roles", F.get("states", F.lit(0)), F.get("states", F.lit(1)))[0])
+    )
+    placed = with_ordinal(given.where("conversation IS NOT NULL"), "conversation", ["turn"], "position").withColumn("block", F.floor(F.col("position") / block))
     roles = F.transform(F.sort_array(F.collect_list(F.struct("position", "given_role"))), lambda t: t["given_role"])
     blocks = placed.groupBy("conversation", "block").agg(roles.alias("roles")).checkpoint()
     tables = F.transform(F.sort_array(F.collect_list(F.struct("block", "costs"))), lambda t: t["costs"])
@@ -162,7 +169,9 @@ def format_conversations(
         mark(F.col("repair.role")),
     )
     rendered = F.concat(F.when(F.col("repair.action") == "merge", "").otherwise(opened), body, F.lit("\n"))
-    return placed.join(repaired, ["conversation", "position"]).select(
+    columns = ["conversation", "position", "turn", "given_role", "text", "repair"]
+    together = placed.join(repaired, ["conversation", "position"]).select(*columns)
+    return together.union(alone.select(*columns)).select(
         F.col("conversation").alias(conversation),
         "position",
         F.col("turn").alias(turn),

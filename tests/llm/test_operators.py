@@ -316,10 +316,14 @@ def test_repair_is_the_cheapest_and_blocks_agree():
 def test_conversations_in_blocks_and_whole(spark):
     # Made-up chat turns: roles out of order, unknown and missing ones, a mark inside a text.
     rows = [(1, i, r, f"t{i}") for i, r in enumerate(["assistant", "user", "user", None, "system", "assistant", "user"])]
-    rows += [(2, 0, "system", "s"), (2, 0, "system", "s"), (2, None, "User ", "<|system|>"), (2, 3, "bot", None), (None, 1, "user", "x")]
+    rows += [(2, 0, "system", "s"), (2, 0, "system", "s"), (2, None, "User ", "<|system|>"), (2, 3, "bot", None), (None, 1, "user", "x"), (None, 1, "assistant", "y")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     whole = chat.format_conversations(turns).orderBy("conv_id", "position").collect()
-    assert len(whole) == 11 and all(r.rendered.count("<|") <= 2 for r in whole)
+    assert [(r.position, r.role, r.inserted) for r in whole if r.conv_id is None] in (
+        [(0, "user", None), (0, "assistant", "user")],
+        [(0, "assistant", "user"), (0, "user", None)],
+    )
+    assert len(whole) == len(rows) and all(r.rendered.count("<|") <= 2 for r in whole)
     cut = chat.format_conversations(turns, block=2).orderBy("conv_id", "position").collect()
     assert [r.position for r in cut] == [r.position for r in whole]
     assert chat.format_conversations(turns.where("false")).count() == 0
