@@ -8,7 +8,6 @@ bit stream is walked in Python; the cosine transform and colours are computed fo
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 
@@ -33,16 +32,25 @@ COSINES = np.cos(np.outer(np.arange(8), 2 * np.arange(8) + 1) * np.pi / 16) / 2
 COSINES[0] /= np.sqrt(2)
 
 
-@lru_cache(maxsize=64)
+# Code tables met by this process; a plain dictionary, so that tasks carry it and need no installed package.
+_TABLES: dict[bytes, list[int]] = {}
+KEPT_TABLES = 64
+
+
 def _symbols_ahead(table: bytes) -> list[int]:
     """For each value of the next 16 bits: 256 x the length of the code they start with, plus its symbol."""
+    if table in _TABLES:
+        return _TABLES[table]
     ahead, symbols = [], iter(table[16:])
     for length, count in enumerate(table[:16], 1):
         for _ in range(count):
             ahead += [length << 8 | next(symbols)] * (1 << 16 - length)
     if len(ahead) > 1 << 16:
         raise DecodeError("bad code table")
-    return ahead + [0] * ((1 << 16) - len(ahead))
+    if len(_TABLES) >= KEPT_TABLES:
+        _TABLES.clear()
+    _TABLES[table] = ahead + [0] * ((1 << 16) - len(ahead))
+    return _TABLES[table]
 
 
 class _Bits:
