@@ -7,11 +7,14 @@ result without the texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root, work_path
 from ..sources.tables import read_table
+from .byte_tokens import decode_ids, encode_texts
 from .fingerprints import as_text, likeness, winnow, with_next
 from .chat import format_conversations
 from .language_id import fit_languages, identify_languages
@@ -153,3 +156,19 @@ def language_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_format_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every turn of every conversation with its repaired role and its rendered fragment."""
     return format_conversations(read_table(spark, tables_dir, "conversations"))
+
+
+def byte_tokens_job(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Every document's byte-level token ids and the bytes that they decode to, as digests.
+
+    ``ranks_path`` is a rank file; by default a vocabulary for many languages in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    decoded = decode_ids(encode_texts(docs, path).select("doc_id", "tokens.ids"), path, "ids")
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
