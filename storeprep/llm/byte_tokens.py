@@ -110,7 +110,7 @@ def char_starts(text: str, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", name: str = "tokens") -> DataFrame:
     """``docs`` plus a struct ``name`` with the ``ids`` of each whole text and the character where each ``starts``.
 
-    The rank file is read once, by the caller's process.
+    A column ``name`` that is there already is replaced. The rank file is read once, by the caller's process.
     """
     vocabulary = read_vocabulary(ranks_path)
     tokenizer, sizes = build_tokenizer(vocabulary), np.array(list(map(len, token_bytes(vocabulary))))

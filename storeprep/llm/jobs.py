@@ -25,6 +25,7 @@ from .quality import judge, language_references, measure
 from .sharding import assign_shards, number_slots
 from .simhash import add_fingerprints, near_copies
 from .toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from .vector_codes import add_group_total, codebooks_digest, compress_vectors
 
 
 def fold(key: str, folds: int) -> Column:
@@ -172,3 +173,14 @@ def byte_tokens_job(spark: SparkSession, tables_dir: str, ranks_path: str | None
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def vector_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of every embedding, what it loses, and what is lost over all embeddings with its label."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = compress_vectors(vectors, carried=("label",))
+    path = work_path(spark, "vector_codes")
+    coded.write.parquet(path)
+    return add_group_total(spark.read.parquet(path), "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256")
+    )
