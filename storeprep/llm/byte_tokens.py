@@ -5,9 +5,9 @@ splits a text by ``PATTERN`` and, in each match, joins the two neighbours that m
 until none are left. The work is done by the ``tokenizers`` library, whose models are made of characters, so each
 byte stands for one printable character. Its merges are all ways to make each token from two others.
 
-The library spends most of its time on splitting, and most parts of a text have been seen before. A match never
-goes on from a character that is not white space to one that is, so texts are cut there, and a worker remembers
-the ids of the parts that it has met.
+The library spends most of its time on splitting, and most parts of a text have been seen before. No match goes on
+from a letter to something else, or from other characters to white space, so texts are cut there, and a worker
+remembers the ids of the parts that it has met. A part that is one word is one match and needs no splitting.
 
 Decoding turns the characters of tokens back into bytes and joins them before anything reads them as text, since a
 character of several bytes can be split over tokens.
@@ -33,7 +33,10 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The characters that Unicode calls white space.
 BLANKS = "\t-\r " + "".join(map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-PART = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# A word with the blank before it, if what follows is no letter; else all up to the next white space.
+WORD = re.compile(f" ?[{LETTERS}]++")
+PART = re.compile(rf"{WORD.pattern}(?=[\x00-@\[-`{{-\x7f]|\Z)|[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
 PART_END = re.compile(f"[^{BLANKS}](?=[{BLANKS}])")
 BLOCK_CHARS = 1 << 20
 KEPT_PARTS = 500_000
@@ -81,6 +84,7 @@ class Encoder:
     def __init__(self, tokenizer: Tokenizer):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
         self.tokenizer, self.known = tokenizer, {}
+        self.letters = dict(enumerate(byte_letters()))
 
     def ids(self, text: str) -> bytes:
         found, start = [], 0
@@ -94,8 +98,14 @@ class Encoder:
     def _block(self, parts: list[str]) -> bytes:
         if len(self.known) > KEPT_PARTS:
             self.known.clear()
-        new = list(set(parts).difference(self.known))
-        for part, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+        others = []
+        for part in set(parts).difference(self.known):
+            if WORD.fullmatch(part):
+                spelled = part.encode().decode("latin-1").translate(self.letters)
+                self.known[part] = np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<i4").tobytes()
+            else:
+                others.append(part)
+        for part, encoded in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False)):
             self.known[part] = np.array(encoded.ids, "<i4").tobytes()
         return b"".join(map(self.known.__getitem__, parts))
 
