@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import frames as frame_ops
 from ..operators.joins import join_small
@@ -30,7 +31,7 @@ from ..operators.monitoring import label_summary as summarize_labels
 from ..operators.monitoring import run_timestamp
 from ..operators.ordinal import with_ordinal
 from ..session import checkpoint_root, work_path
-from ..sinks import WIDE_ROW_OPTIONS, save_record, write_table
+from ..sinks import WIDE_ROW_OPTIONS, runs, save_record, write_table
 from ..sources import read_table
 from ..sources import frames as src
 
@@ -41,7 +42,16 @@ FRAMES_TOGETHER = 256
 # Frames handed to a Python task per Arrow batch; a resized frame is 230 KB of pixels.
 FRAME_BATCH_ROWS = 256
 
-FRAME_COLUMNS = ("folder", "frame_idx", "file_name", "width", "height", "rgb")
+FRAME_TYPES = {
+    "folder": T.StringType(),
+    "frame_idx": T.LongType(),
+    "file_name": T.StringType(),
+    "width": T.IntegerType(),
+    "height": T.IntegerType(),
+    "rgb": T.BinaryType(),
+}
+FRAME_SCHEMA = T.StructType([T.StructField(name, kind) for name, kind in FRAME_TYPES.items()])
+FRAME_COLUMNS = tuple(FRAME_TYPES)
 
 
 @contextlib.contextmanager
@@ -362,19 +372,14 @@ def prepare_frames(
     return PreparedFrames(frames, scanned, quarantine, counts, listed_folders)
 
 
-def write_frames(frames: DataFrame, path: str, replace_folders_only: bool = False) -> DataFrame:
-    """Write frames as Parquet partitioned by folder, each file sorted by frame_idx.
+def write_frames(frames: DataFrame, path: str) -> DataFrame:
+    """Write frames as Parquet partitioned by folder, each file sorted by frame_idx, replacing the whole table.
 
     There is no shuffle: every task writes its own frames, so a folder holding most frames is
-    still written by many tasks, and frame_idx carries the order. With
-    ``replace_folders_only`` only the folders present in ``frames`` are replaced and other
-    folders' earlier output stays; otherwise the whole table is replaced.
+    still written by many tasks, and frame_idx carries the order.
     """
     ordered = frames.sortWithinPartitions("folder", "frame_idx")
-    writer = ordered.write.mode("overwrite").options(**WIDE_ROW_OPTIONS).partitionBy("folder")
-    if replace_folders_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    ordered.write.mode("overwrite").options(**WIDE_ROW_OPTIONS).partitionBy("folder").parquet(path)
     return frames.sparkSession.read.parquet(path).select(*frames.columns)
 
 
@@ -416,25 +421,41 @@ def publish_frames(
     return save_record(frame_monitoring(written, prepared.labels, prepared.listed_folders, at=at), stats_path)
 
 
+def saved_frames(spark: SparkSession, save_path: str) -> DataFrame:
+    """The frames of all folders as the last ``frames_batch`` that covered each left them."""
+    return runs.read_current(spark, save_path, FRAME_SCHEMA, "folder")
+
+
 def frames_batch(
     files: DataFrame,
     labels: DataFrame,
     save_path: str,
     work_dir: str,
     size: tuple[int, int] = FRAME_SIZE,
+    covered: DataFrame | None = None,
 ) -> DataFrame:
-    """The gated production job: frames of folders whose label file exists, written per folder.
+    """The gated production job: frames of folders whose label file exists, saved folder by folder.
 
-    Folders without label rows are filtered out before any decoding, and their earlier output
-    under ``save_path`` is left as it was. Returns the frames written by this run.
+    Folders without label rows are filtered out before any decoding, and their earlier frames under ``save_path``
+    stay. Those of a folder that the run covers are replaced, also when no frame of it decodes. Until the run is
+    complete, ``saved_frames`` gives the earlier ones. ``covered`` narrows the run to some of the ready folders.
+    Pixels are written once; what was listed but not written goes to ``work_dir/quarantine`` with the reason.
+    Returns the frames written by this run.
     """
-    ready = ready_folders(labels)
+    spark = files.sparkSession
+    covered = ready_folders(labels) if covered is None else covered
     ready_files = join_small(
-        src.with_folder(files), ready, "folder", "left_semi"
+        src.with_folder(files), covered.select("folder"), "folder", "left_semi"
     ).drop("folder", "_rest")
-    prepared = prepare_frames(ready_files, labels, work_dir, size=size)
-    write_frames(prepared.frames, save_path, replace_folders_only=True)
-    return prepared.frames
+    ordered = ordered_frames(ready_files)
+    with frame_batches(spark):
+        frames = frame_ops.decoded(decode_listed(ready_files, size=size, ordered=ordered)).select(*FRAME_COLUMNS)
+        run = runs.save_run(frames.sortWithinPartitions("folder", "frame_idx"), covered, save_path, "folder", WIDE_ROW_OPTIONS)
+    written = runs.read_runs(spark, save_path, FRAME_SCHEMA, [run]).select(*FRAME_COLUMNS)
+    missing = ordered.join(written.select("folder", "frame_idx"), ["folder", "frame_idx"], "left_anti")
+    reason = F.when(F.col("length") > 0, frame_ops.UNDECODABLE).otherwise(frame_ops.EMPTY)
+    write_table(missing.select("folder", "frame_idx", "file_name", reason.alias("reason")), f"{work_dir}/quarantine", num_files="auto")
+    return written
 
 
 def frame_training_pairs(

@@ -305,7 +305,7 @@ def test_frames_batch_leaves_other_folders(spark, scratch_dir):
         "label_path string, folder string, row_no bigint, frame_name string, count double",
     )
     jobs.frames_batch(files, later, out, f"{scratch_dir}/w2", size=(4, 3))
-    kept = sorted((r.folder, r.frame_idx) for r in spark.read.parquet(out).collect())
+    kept = sorted((r.folder, r.frame_idx) for r in jobs.saved_frames(spark, out).collect())
     assert kept == [
         ("frames/store_1/cam_1", 1),
         ("frames/store_1/cam_1", 3),
