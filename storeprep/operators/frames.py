@@ -118,6 +118,25 @@ def decode_frames(
     return files.select(*keys, content_col).mapInArrow(run, _spark_schema(files, keys, output))
 
 
+def stretch_images(images: DataFrame, size: tuple[int, int], image: str = "image") -> DataFrame:
+    """Replace each row's ``image``, as Spark's image source gives it, by ``width``, ``height`` and ``rgb`` at ``size``."""
+    width, height = size
+
+    @F.arrow_udf("binary")
+    def stretch(shapes: pa.Array, samples: pa.Array) -> pa.Array:
+        found = []
+        for shape, data in zip(shapes.to_pylist(), samples):
+            pixels = np.frombuffer(data.as_buffer(), np.uint8).reshape(shape)
+            # The source stores blue first, and transparency last.
+            pixels = pixels[..., [2, 1, 0, 3][: shape[2]]] if shape[2] > 1 else pixels
+            found.append(resample.resize_frame(pixels, width, height).tobytes())
+        return pa.array(found, pa.binary())
+
+    shape = F.array(*[F.col(f"{image}.{n}") for n in ("height", "width", "nChannels")])
+    columns = {"width": F.lit(width), "height": F.lit(height), "rgb": stretch(shape, F.col(f"{image}.data"))}
+    return images.withColumns(columns).drop(image)
+
+
 def decoded(result: DataFrame) -> DataFrame:
     """Rows of ``decode_frames`` that hold a frame, without ``reason``."""
     return result.where(F.col("reason").isNull()).drop("reason")

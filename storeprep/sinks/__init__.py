@@ -39,17 +39,29 @@ def write_table(
 WIDE_ROW_OPTIONS = {"parquet.block.row.count.limit": "64", "parquet.block.size": str(16 << 20)}
 
 
+# Monitoring records in one JSON file.
+RECORDS_PER_FILE = 10_000
+
+
 def save_record(record: DataFrame, path: str | None) -> DataFrame:
     """Save a monitoring record as indented JSON and return the rows that were saved.
 
-    The record is computed once, so what is saved and what is returned agree to the timestamp. Every
-    row (one in all, or one per camera folder) becomes a JSON object in a file of its own, NULL fields
-    kept; read the folder with the JSON reader and ``multiLine``. Without a path nothing is saved.
+    The record is computed once, so what is saved and what is returned agree to the timestamp. A single row becomes
+    a JSON object. Several (one per camera folder) become lists of up to about ``RECORDS_PER_FILE`` objects, one
+    list to a file. NULL fields are kept; read the folder with the JSON reader and ``multiLine``. Without a path
+    nothing is saved.
     """
     checkpoint_root(record.sparkSession)
     record = record.checkpoint()
     if path:
         options = {"pretty": "true", "ignoreNullFields": "false"}
-        text = record.select(F.to_json(F.struct(*record.columns), options).alias("value"))
-        text.hint("rebalance").write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+        row, n = F.struct(*record.columns), record.count()
+        if n <= 1:
+            text = record.coalesce(1).select(F.to_json(row, options).alias("value"))
+        else:
+            files = -(-n // RECORDS_PER_FILE)
+            dealt = record.groupBy(F.pmod(F.xxhash64(*record.columns), F.lit(files)).alias("_file"))
+            lists = dealt.agg(F.sort_array(F.collect_list(row)).alias("rows"))
+            text = lists.repartition(files, "_file").select(F.to_json("rows", options).alias("value"))
+        text.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
     return record

@@ -33,14 +33,16 @@ EXPECTED_HEADER = "date,store,item,sales"
 EXPECTED_NAMES = ("date", "store", "item", "sales")
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_upload_folder(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     """All CSV files below ``folder`` as lines: source_file (the path below it), line_no and line.
 
+    Files whose names do not match the glob pattern ``names`` are never opened.
+
     A file may be split over several tasks. Its order is rebuilt from where each split starts and an id
     taken at the scan, which rises through a split, so a file of any size can be read.
     """
     base = folder.rstrip("/").split("://")[-1].removeprefix("file:")
-    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup="true", pathGlobFilter=names)
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     raw = reader.text(folder).select(
         F.substring_index(path, base + "/", -1).alias("source_file"),

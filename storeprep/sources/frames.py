@@ -79,18 +79,62 @@ def camera_folders(files: DataFrame) -> DataFrame:
     return files.select(folder_of(F.col("path")).alias("folder")).distinct()
 
 
-def read_frame_folder(spark: SparkSession, root: str) -> DataFrame:
+# Glob pattern of the names that the frame jobs accept.
+FRAME_NAMES = "*{" + ",".join(FRAME_SUFFIXES) + "}"
+
+
+def _below(path: Column, root: str) -> Column:
+    """What follows ``root`` in a path, or the whole path if it is not below it."""
+    base = root.rstrip("/").split("://")[-1].removeprefix("file:") + "/"
+    return F.when(path.contains(base), F.substring_index(path, base, -1)).otherwise(path)
+
+
+def _all_names(files: DataFrame) -> DataFrame:
+    """The path of every file that ``files`` was read from; reading itself leaves out empty files.
+
+    These are the names in the file index that Spark keeps in the driver for any read of a folder.
+    """
+    listed = files.sparkSession.createDataFrame([(name,) for name in files.inputFiles()], "name string")
+    return listed.select(_decoded(F.col("name")).alias("path"))
+
+
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def read_images(spark: SparkSession, root: str, names: str = FRAME_NAMES) -> tuple[DataFrame, DataFrame]:
+    """The image files below ``root``: a narrow listing (path, length, whole) and the decoded pixels (path, image).
+
+    Spark's image source decodes on the executors. It also accepts files that were cut short; ``whole`` tells
+    whether a file has its format's end mark. Files whose names do not match ``names`` are never opened.
+    """
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": names}
+    end = F.substring(F.col("content"), -12, 12)
+    # The end of a JPEG is a marker, that of a PNG an empty chunk named IEND with its checksum.
+    whole = F.hex(end).endswith("FFD9") | (F.hex(end) == "0000000049454E44AE426082")
+    files = spark.read.format("binaryFile").options(**options).load(root)
+    found = files.select(_below(F.col("path"), root).alias("path"), "length", whole.alias("whole"))
+    names_only = _all_names(files).select(_below(F.col("path"), root).alias("path"))
+    listing = names_only.join(found, "path", "left").na.fill({"length": 0, "whole": False})
+    images = spark.read.format("image").options(**options, dropInvalid="true").load(root)
+    return listing, images.select(_below(_decoded(F.col("image.origin")), root).alias("path"), "image")
+
+
+def read_frame_folder(
+    spark: SparkSession, root: str, names: str = "*", modified_after: str | None = None
+) -> DataFrame:
     """All files below ``root`` as ``frame_files`` rows, paths relative to ``root``.
 
+    Files whose names do not match the glob pattern ``names``, or that are not newer than ``modified_after``
+    (YYYY-MM-DDTHH:mm:ss), are left out when the folder is listed and never opened.
+
     Spark's file listing leaves out names starting with '_' or '.', and zero-byte files may
     be absent on some file systems; use a table of files when those must be seen.
     """
-    base = root.rstrip("/").split("://")[-1]
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    after_root = F.substring_index(F.col("path"), base + "/", -1)
-    rel = F.when(F.col("path").contains(base + "/"), after_root).otherwise(F.col("path"))
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=names)
+    raw = (reader.option("modifiedAfter", modified_after) if modified_after else reader).load(root)
     return raw.select(
-        rel.alias("path"), F.col("modificationTime").alias("modified_at"), "length", "content"
+        _below(F.col("path"), root).alias("path"), F.col("modificationTime").alias("modified_at"), "length", "content"
     )
 
 
