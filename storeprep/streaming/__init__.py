@@ -16,8 +16,18 @@ from .ingest import (
     upload_lines_stream,
     frame_files_stream,
 )
+from .merge import merge_batches, month_files, read_merged
+from .pairs import ingest_pairs, read_pairs
+from .seen import announce_new, running_record
 
 __all__ = [
+    "announce_new",
+    "ingest_pairs",
+    "merge_batches",
+    "month_files",
+    "read_merged",
+    "read_pairs",
+    "running_record",
     "ingest_frames",
     "ingest_sales_feed",
     "ingest_uploads",
