@@ -22,9 +22,10 @@ from .language_model import score_documents
 from .mixing import add_chances, drawn, token_estimate, topic_of
 from .packing import pack_documents
 from .quality import judge, language_references, measure
+from .samples import draw_labels
 from .sharding import assign_shards, number_slots
 from .simhash import add_fingerprints, near_copies
-from .toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from .toxicity import SAMPLE_ROWS, THRESHOLD, fit_toxicity, score_toxicity
 from .vector_codes import add_group_total, codebooks_digest, compress_vectors
 
 
@@ -53,8 +54,8 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
     held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
-    known = docs.join(labels.where(~held_out & F.col("toxic").isNotNull()), "doc_id")
-    scored = score_toxicity(docs, fit_toxicity(known))
+    chosen = draw_labels(labels.where(~held_out & F.col("toxic").isin(0, 1)), "toxic", "doc_id", SAMPLE_ROWS)
+    scored = score_toxicity(docs, fit_toxicity(docs.join(F.broadcast(chosen), "doc_id")))
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )

@@ -2,12 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LONGEST_TEXT = 200_000
 
 
+def _shares(rows_by_label: dict, label: str, rows: int) -> Column:
+    """The share of each label's rows to take, so that all labels get an equal part of ``rows``."""
+    share = F.lit(0.0)
+    for value, n in rows_by_label.items():
+        share = F.when(F.col(label) == F.lit(value), min(1.0, rows / len(rows_by_label) / n)).otherwise(share)
+    return share
+
+
+def _draw(*columns: str) -> Column:
+    """A fixed number from 0 to 1 for each row."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1 << 40)) / F.lit(float(1 << 40))
+
+
+def draw_labels(labels: DataFrame, label: str, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of a table of labels, an equal part for each label, chosen by a hash of the key.
+
+    This is small enough to be broadcast, so that only the texts it names are read, and none is shuffled.
+    """
+    known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, label)
+    counts = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
+    return known.where(_draw(key) < _shares(counts, label, rows))
+
+
 def labelled_texts(
     docs: DataFrame, text: str, label: str, key: str, rows: int, longest: int = LONGEST_TEXT
 ) -> tuple[list[str], list, dict]:
@@ -21,10 +44,7 @@ def labelled_texts(
     counts = {r[0]: r[1] for r in usable.groupBy(label).count().collect()}
     if not counts:
         return [], [], {}
-    share = F.lit(0.0)
-    for value, n in counts.items():
-        share = F.when(F.col(label) == F.lit(value), min(1.0, rows / len(counts) / n)).otherwise(share)
-    draw = F.pmod(F.xxhash64(F.col(key), F.col(text)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    taken = usable.where(draw < share).select(F.col(text).alias("text"), F.col(label).alias("label"))
+    taken = usable.where(_draw(key, text) < _shares(counts, label, rows))
+    taken = taken.select(F.col(text).alias("text"), F.col(label).alias("label"))
     found = sorted((r["text"], r["label"]) for r in taken.collect())
     return [t for t, _ in found], [y for _, y in found], counts

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storeprep.llm import chat, fingerprints, language_id, language_model, mixing, packing, quality, sharding, simhash, toxicity
+from storeprep.llm import chat, fingerprints, language_id, language_model, mixing, packing, quality, samples, sharding, simhash, toxicity
 
 BLANKS = "[\x20\x09-\x0d]+"
 WORDS = {  # made-up vocabularies of two languages
@@ -352,3 +352,11 @@ def test_edited_digest_on_tables(spark, data_root):
         assert found[doc].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
     held = {r.doc_id: r.held_out for r in jobs.language_id_job(spark, tables).collect()}
     assert all(h == (zlib.crc32(str(d).encode()) % 5 == 0) for d, h in held.items())
+
+
+def test_labels_are_drawn_evenly_and_bounded(spark):
+    rows = [(i, int(i % 50 == 0)) for i in range(20_000)] + [(None, 1), (1, None)]
+    taken = samples.draw_labels(spark.createDataFrame(rows, "doc_id long, toxic int"), "toxic", "doc_id", 600)
+    found = {r.toxic: r["count"] for r in taken.groupBy("toxic").count().collect()}
+    assert 200 < found[0] < 400 and 200 < found[1] <= 400
+    assert samples.draw_labels(taken.where("false"), "toxic", "doc_id", 600).count() == 0
