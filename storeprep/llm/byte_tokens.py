@@ -19,8 +19,8 @@ character of several bytes can be split over tokens.
 
 from __future__ import annotations
 
-import os
 import re
+from array import array
 from base64 import b64decode
 from collections.abc import Iterator
 
@@ -39,7 +39,8 @@ WORD = re.compile(f" ?[{LETTERS}]++")
 PART = re.compile(rf"{WORD.pattern}(?=[\x00-@\[-`{{-\x7f]|\Z)|[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
 PART_END = re.compile(f"[^{BLANKS}](?=[{BLANKS}])")
 BLOCK_CHARS = 1 << 20
-KEPT_PARTS = 500_000
+# What a worker remembers: so many parts of at most so many characters.
+KEPT_PARTS, KEPT_CHARS = 500_000, 60
 
 
 def byte_letters() -> list[str]:
@@ -78,37 +79,33 @@ def token_bytes(vocabulary: dict[str, int]) -> list[bytes]:
     return found
 
 
-class Encoder:
-    """Token ids of texts as little-endian 32-bit numbers; those of parts met before are remembered."""
+class Encoder(dict):
+    """Token ids of texts as little-endian 32-bit numbers. Maps the parts met so far to their ids."""
 
     def __init__(self, tokenizer: Tokenizer):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
-        self.tokenizer, self.known = tokenizer, {}
+        self.tokenizer = tokenizer
         self.letters = dict(enumerate(byte_letters()))
 
+    def __missing__(self, part: str) -> bytes:
+        if WORD.fullmatch(part):
+            spelled = part.encode().decode("latin-1").translate(self.letters)
+            ids = [token.id for token in self.tokenizer.model.tokenize(spelled)]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        found = array("i", ids).tobytes()
+        if len(self) < KEPT_PARTS and len(part) <= KEPT_CHARS:
+            self[part] = found
+        return found
+
     def ids(self, text: str) -> bytes:
         found, start = [], 0
         while start < len(text):
             cut = PART_END.search(text, start + BLOCK_CHARS)
             end = cut.end() if cut else len(text)
-            found.append(self._block(PART.findall(text, start, end)))
+            found += map(self.__getitem__, PART.findall(text, start, end))
             start = end
         return b"".join(found)
 
-    def _block(self, parts: list[str]) -> bytes:
-        if len(self.known) > KEPT_PARTS:
-            self.known.clear()
-        others = []
-        for part in set(parts).difference(self.known):
-            if WORD.fullmatch(part):
-                spelled = part.encode().decode("latin-1").translate(self.letters)
-                self.known[part] = np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<i4").tobytes()
-            else:
-                others.append(part)
-        for part, encoded in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False)):
-            self.known[part] = np.array(encoded.ids, "<i4").tobytes()
-        return b"".join(map(self.known.__getitem__, parts))
-
 
 def char_starts(text: str, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each token, the position in ``text`` of the character that holds its first byte."""
