@@ -85,7 +85,7 @@ def test_daily_run_counts_what_it_wrote(spark, tables, scratch_dir):
         lines, files, labels, f"{scratch_dir}/sales", f"{scratch_dir}/frames", f"{scratch_dir}/work"
     ).collect()}
     assert out["sales"] == spark.read.parquet(f"{scratch_dir}/sales").count()
-    assert out["frames"] == spark.read.parquet(f"{scratch_dir}/frames").count() > 0
+    assert out["frames"] == frames.saved_frames(spark, f"{scratch_dir}/frames").count() > 0
 
 
 def test_label_drift_flags_one_folder_among_single_camera_stores(spark):
