@@ -40,7 +40,7 @@ PART = re.compile(rf"{WORD.pattern}(?=[\x00-@\[-`{{-\x7f]|\Z)|[{BLANKS}]*[^{BLAN
 PART_END = re.compile(f"[^{BLANKS}](?=[{BLANKS}])")
 BLOCK_CHARS = 1 << 20
 # What a worker remembers: so many parts of at most so many characters.
-KEPT_PARTS, KEPT_CHARS = 500_000, 60
+KEPT_PARTS, KEPT_CHARS = 250_000, 60
 
 
 def byte_letters() -> list[str]:
@@ -120,11 +120,12 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", name: str
     A column ``name`` that is there already is replaced. The rank file is read once, by the caller's process.
     """
     vocabulary = read_vocabulary(ranks_path)
-    tokenizer, sizes = build_tokenizer(vocabulary), np.array(list(map(len, token_bytes(vocabulary))))
+    # As text, so that a worker frees the tokenizer with the task that built it.
+    tokenizer, sizes = build_tokenizer(vocabulary).to_str(), np.array(list(map(len, token_bytes(vocabulary))))
 
     @F.arrow_udf("struct<ids: array<int>, starts: array<int>>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(tokenizer)
+        encoder = Encoder(Tokenizer.from_str(tokenizer))
         for batch in batches:
             ids, starts = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
             for value in batch:
@@ -140,11 +141,10 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", name: str
 
 def decode_ids(docs: DataFrame, ranks_path: str, ids: str = "tokens.ids", name: str = "decoded") -> DataFrame:
     """``docs`` plus ``name``, the bytes that each row's ``ids`` stand for; cast them to a string for the text."""
-    tokens = token_bytes(read_vocabulary(ranks_path))
+    table = pa.array(token_bytes(read_vocabulary(ranks_path)), pa.large_binary())
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array(tokens, pa.large_binary())
         for batch in batches:
             # The tokens of all rows lie in one buffer; a row's bytes reach from its first token to the next row's.
             taken = table.take(batch.flatten())
