@@ -167,8 +167,10 @@ def byte_tokens_job(spark: SparkSession, tables_dir: str, ranks_path: str | None
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    decoded = decode_ids(encode_texts(docs, path).select("doc_id", "tokens.ids"), path, "ids")
-    return decoded.select(
+    # Written between the two steps, so that an executor never has workers for both.
+    encoded = work_path(spark, "byte_tokens")
+    encode_texts(docs, path).select("doc_id", "tokens.ids").write.parquet(encoded)
+    return decode_ids(spark.read.parquet(encoded), path, "ids").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
