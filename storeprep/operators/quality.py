@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .joins import join_small
+
 SALES_VALUES = ("date", "store", "item", "sales")
 
 
@@ -34,7 +36,7 @@ def exact_repeats(df: DataFrame) -> DataFrame:
     )
 
 
-def _load_then_figure(descending_figure: bool = False) -> Column:
+def load_then_figure(descending_figure: bool = False) -> Column:
     """One number ordering rows by load time, then by figure (or by figure reversed).
 
     The load time in microseconds is shifted past the 32 bits of the figure; as a decimal
@@ -61,8 +63,8 @@ def key_conflicts(df: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("sales").alias("figures"),
             F.count_distinct("loaded_at").alias("loads"),
-            F.min_by("sales", _load_then_figure(descending_figure=True)).alias("first_sales"),
-            F.max_by("sales", _load_then_figure()).alias("last_sales"),
+            F.min_by("sales", load_then_figure(descending_figure=True)).alias("first_sales"),
+            F.max_by("sales", load_then_figure()).alias("last_sales"),
         )
         .where(F.col("figures") >= 2)
     )
@@ -189,3 +191,21 @@ def missing_days(df: DataFrame, by: str = "store") -> DataFrame:
         F.col("days_reported").cast("long"),
         (F.datediff("last_day", "first_day") + 1 - F.col("days_reported")).cast("long").alias("missing_days"),
     )
+
+
+def suspect_figures(df: DataFrame, factor: int = 10) -> DataFrame:
+    """Rows of ``df`` whose sales are more than ``factor`` times what their item usually sells.
+
+    ``usual`` is the smallest figure that at least half of the item's rows do not exceed; where it is 0, figures above
+    ``factor`` itself are suspect. Rows are counted by item and figure first, so an item that holds much of the table
+    is as many rows as it has different figures when they are sorted. ``factor`` must be 1 or more.
+    """
+    if factor < 1:
+        raise ValueError("factor must be 1 or more")
+    figures = df.groupBy("item", "sales").agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy("item")
+    up_to = whole.orderBy("sales").rowsBetween(Window.unboundedPreceding, 0)
+    half = figures.select("item", "sales", (2 * F.sum("n").over(up_to) >= F.sum("n").over(whole)).alias("half"))
+    usual = half.where("half").groupBy("item").agg(F.min("sales").alias("usual"))
+    limit = F.lit(factor) * F.greatest(F.col("usual").cast("long"), F.lit(1))
+    return join_small(df, usual, "item").where(F.col("sales") > limit)

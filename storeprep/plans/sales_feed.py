@@ -18,7 +18,7 @@ from ..functions.cleaning import (
     keep_non_negative,
     with_calendar,
 )
-from ..operators import history, monitoring, quality, upsert
+from ..operators import history, monitoring, quality, training_set, upsert
 from ..session import work_path
 from ..sinks import save_record, write_table
 from ..sources import read_table
@@ -157,3 +157,13 @@ def sales_monitor_history_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def sales_forecast_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.forecast_baseline(upsert.merge_loads(None, read_feed(spark, tables_dir)))
+
+
+def sales_suspect_figures_job(spark: SparkSession, tables_dir: str, factor: int = 10) -> DataFrame:
+    found = quality.suspect_figures(clean_feed(read_feed(spark, tables_dir)), factor)
+    return found.select("date", "store", "item", "sales", "usual", "source_file", "loaded_at")
+
+
+def sales_training_set_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = training_set.training_rows(read_feed(spark, tables_dir))
+    return write_table(rows, work_path(spark, "sales_training_set"), num_files="auto")

@@ -132,3 +132,27 @@ WITH ranked AS (
 SELECT store, count(*) AS forecasts, avg(sales) AS sales_mean, avg(abs(sales - forecast)) AS mae
 FROM judged WHERE forecast IS NOT NULL GROUP BY store
 """
+
+SALES_SUSPECT_FIGURES = f"""
+WITH kept AS (SELECT * FROM sales_feed WHERE {_COMPLETE} AND sales >= 0),
+usual AS (SELECT item, quantile_disc(sales, 0.5) AS usual FROM kept GROUP BY item)
+SELECT date, store, item, sales, usual, source_file, loaded_at FROM kept JOIN usual USING (item)
+WHERE sales > 10 * greatest(usual, 1)
+"""
+
+SALES_TRAINING_SET = f"""
+WITH kept AS (SELECT * FROM sales_feed WHERE {_COMPLETE}),
+current AS (SELECT date, store, item, arg_max(sales, (loaded_at, sales)) AS sales FROM kept GROUP BY ALL),
+known AS (
+    SELECT c.date, c.store, c.item, k.date AS day, arg_max(k.sales, (k.loaded_at, k.sales)) AS figure
+    FROM current c JOIN kept k ON k.store = c.store AND k.item = c.item AND k.date < c.date AND k.loaded_at < c.date
+    GROUP BY ALL
+), past AS (
+    SELECT date, store, item, count(*) AS past_days, avg(figure) AS past_mean,
+           count(*) FILTER (day >= date - 28) AS recent_days, avg(figure) FILTER (day >= date - 28) AS recent_mean
+    FROM known WHERE figure >= 0 GROUP BY ALL
+)
+SELECT date, store, item, sales, CAST(dayofweek(date) + 1 AS INT) AS day_of_week, CAST(month(date) AS INT) AS month,
+       coalesce(past_days, 0) AS past_days, past_mean, coalesce(recent_days, 0) AS recent_days, recent_mean
+FROM current LEFT JOIN past USING (date, store, item) WHERE sales >= 0
+"""

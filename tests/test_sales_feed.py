@@ -32,6 +32,8 @@ CASES = [
     ("sales_monitor_history", jobs.sales_monitor_history_job, sql.SALES_MONITOR_HISTORY),
     ("sales_forecast_baseline", jobs.sales_forecast_baseline_job, sql.SALES_FORECAST_BASELINE),
     ("sales_feed_upsert", jobs.sales_feed_upsert_job, sql.SALES_FEED_UPSERT),
+    ("sales_suspect_figures", jobs.sales_suspect_figures_job, sql.SALES_SUSPECT_FIGURES),
+    ("sales_training_set", jobs.sales_training_set_job, sql.SALES_TRAINING_SET),
     ("sales_missing_days", jobs.sales_missing_days_job, sql.SALES_MISSING_DAYS),
 ]
 
@@ -144,3 +146,32 @@ def test_saved_record_is_the_returned_one(spark, tables, scratch_dir):
     record = jobs.sales_feed_monitor(written, f"{scratch_dir}/record")
     saved = spark.read.option("multiLine", "true").schema(record.schema).json(f"{scratch_dir}/record")
     assert saved.collect() == record.collect() and record.count() == 1
+
+
+def test_training_rows_know_only_earlier_loads(spark):
+    import datetime as dt
+
+    from storeprep.operators.training_set import training_rows
+
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(n)
+    at = lambda n, hour=6: dt.datetime(2024, 1, 1, hour) + dt.timedelta(n)
+    rows = [
+        (day(0), 1, 1, 10, at(1)),
+        (day(0), 1, 1, 40, at(3)),  # a correction that the rows of days 1 to 3 must not know
+        (day(1), 1, 1, 20, at(2)),
+        (day(3), 1, 1, 5, at(4)),
+        (day(4), 1, 1, 7, at(5)),
+        (day(4), 1, 1, -1, at(6)),  # a return replaces the figure: no row, and no part of later means
+        (day(5), 1, 1, 1, at(2)),  # loaded ahead of its day
+        (day(31), 1, 1, 9, at(32)),
+        (day(2), 1, None, 9, at(3)),
+    ]
+    feed = spark.createDataFrame(rows, "date date, store int, item int, sales int, loaded_at timestamp")
+    found = {(r.date - day(0)).days: tuple(r)[6:] for r in training_rows(feed.union(feed)).collect()}
+    assert found == {
+        0: (0, None, 0, None),
+        1: (0, None, 0, None),
+        3: (2, 15.0, 2, 15.0),
+        5: (3, 65 / 3, 3, 65 / 3),
+        31: (4, 66 / 4, 2, 3.0),
+    }
