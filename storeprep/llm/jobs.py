@@ -149,10 +149,10 @@ def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The score of every document under a word-pair model of all documents."""
+    """The score of every document under a word-pair model of all other documents."""
     checkpoint_root(spark)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return score_documents(docs, docs)
+    return score_documents(docs)
 
 
 def chat_format_job(spark: SparkSession, tables_dir: str) -> DataFrame:

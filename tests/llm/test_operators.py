@@ -271,24 +271,32 @@ def test_mix_of_odd_rows(odd):
 
 
 @pytest.mark.parametrize("frequent", [language_model.FREQUENT, 6, 0])
-def test_backoff_scores_by_brute_force(spark, odd, frequent):
-    words = {}
-    for r in odd.collect():
-        words.setdefault(r.doc_id, []).append(re.findall(r"[^\W\d_]+", (r.text or "").lower()))
-    texts = [t for ts in words.values() for t in ts]
+@pytest.mark.parametrize("common", [language_model.COMMON, 3])
+@pytest.mark.parametrize("inside", [True, False])
+def test_backoff_scores_by_brute_force(spark, odd, frequent, common, inside, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON", common)
+    monkeypatch.setattr(language_model, "WORDS_AT_A_TIME", 50)
+    split = lambda r: re.findall(r"[^\W\d_]+", (r.text or "").lower())
+    docs = odd if inside else odd.where("doc_id >= 6").withColumn("text", F.concat("text", F.lit(" of a neverseen word")))
+    texts = [split(r) for r in odd.collect()]
     single = Counter(w for t in texts for w in t)
     pairs = Counter(p for t in texts for p in zip(["", *t], t))
-    single_start, total = len(texts), sum(single.values())
+    total = sum(single.values())
 
     def score(t):
+        own = Counter(zip(["", *t], t)) if inside else Counter()
         for a, b in zip(["", *t], t):
-            n = pairs[a, b]
-            yield np.log(n / (single[a] if a else single_start) if n >= 2 else 0.4 * single[b] / total)
-
-    for r in language_model.score_documents(odd, odd, frequent=frequent).collect():
-        scores = [s for t in words[r.doc_id] for s in score(t)]
-        assert r.n_words == len(scores)
-        assert r.log_score == (pytest.approx(sum(scores), rel=1e-5) if scores else None)
+            n = pairs[a, b] - own[a, b]
+            yield np.log(n / (single[a] if a else len(texts)) if n else 0.4 * max(1, single[b]) / total)
+
+    want = defaultdict(list)
+    for r in docs.collect():
+        want[r.doc_id] += score(split(r))
+    found = language_model.score_documents(docs, None if inside else odd, frequent=frequent).collect()
+    assert {r.doc_id for r in found} == set(want) and len(found) == len(want)
+    for r in found:
+        assert r.n_words == len(want[r.doc_id])
+        assert r.log_score == (pytest.approx(sum(want[r.doc_id]), rel=1e-5) if want[r.doc_id] else None)
 
 
 def test_repair_is_the_cheapest_and_blocks_agree():
