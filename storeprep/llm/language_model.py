@@ -26,6 +26,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,8 +126,9 @@ def document_pairs(
 ) -> DataFrame:
     """One row for each row of ``docs`` and one for each of its different pairs that ``common`` does not cover.
 
-    The first kind has ``words`` and ``value``, the summed logarithms of the covered pairs. The second has ``pair``,
-    which stands for both words, and ``times``. The codes of the words are in ``first`` and ``second`` only if
+    The first kind has ``words`` and ``value``, the summed logarithms of the covered pairs, and a running number as
+    ``pair``, by which these rows are dealt out evenly. The second has ``pair``, which stands for both words, and
+    ``times``. The codes of the words are in ``first`` and ``second`` only if
     ``pair`` is a hash (below zero); otherwise it is made of them.
     """
     types = {"pair": T.LongType(), "times": T.LongType(), "first": T.LongType(), "second": T.LongType(), "words": T.LongType(), "value": T.DoubleType()}
@@ -134,6 +136,7 @@ def document_pairs(
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs = np.log(np.maximum(counts, 1))
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             done = 0
             for sizes, text_no, first, second, times in _pairs_of(batch.column(1).to_pylist(), codes):
@@ -147,12 +150,12 @@ def document_pairs(
                 hashed = first * np.int64(-7046029254386353131) + second | np.int64(SIGN)
                 pair = np.where(short, first << ID_BITS | second, hashed)
                 none = pa.nulls(len(sizes), pa.int64())
-                columns = [(none, pa.array(x)) for x in (pair, times)]
+                columns = [(pa.array(np.arange(number, number + len(sizes))), pa.array(pair)), (none, pa.array(times))]
                 columns += [(none, pa.array(x, mask=short)) for x in (first, second)]
                 columns += [(pa.array(x), pa.nulls(len(pair), pa.array(x).type)) for x in (sizes, value)]
                 keys = batch.column(0).take(pa.array(np.concatenate([np.arange(len(sizes)), text_no]) + done))
                 yield pa.RecordBatch.from_arrays([keys, *[pa.concat_arrays(c) for c in columns]], names=schema.names)
-                done += len(sizes)
+                done, number = done + len(sizes), number + len(sizes)
 
     return docs.select(key, plain_words(F.col(text))).mapInArrow(split, schema)
 
@@ -177,33 +180,34 @@ def score_documents(
     unseen = math.log(BACKOFF / max(1, total))
     common = common_pairs(known, codes, text)
     rows = document_pairs(docs, codes, counts[: COMMON + 1], common, unseen, own, text, key)
-    # Rows of whole documents are dealt out evenly by a number in place of a pair. They add nothing to a count.
-    dealt = F.xxhash64(key).bitwiseAND(F.lit(MOST))
-    rows = rows.withColumn("_by", F.coalesce("pair", dealt)).withColumn("_n", F.coalesce("times", F.lit(0)) if own else F.lit(0))
+    by_pair = Window.partitionBy("pair")
+    elsewhere = F.sum("times").over(by_pair) - F.col("times")
     if not own:
         told = document_pairs(known.select(F.lit(0).alias(key), text), codes, counts[: COMMON + 1], common, unseen, own, text, key)
-        told = told.where("pair IS NOT NULL").groupBy("pair").agg(F.sum("times").alias("_n"))
-        rows = rows.unionByName(told.select(F.col("pair").alias("_by"), "_n"), allowMissingColumns=True)
-    elsewhere = F.sum("_n").over(Window.partitionBy("_by")) - F.col("_n")
+        told = told.where("times IS NOT NULL").groupBy("pair").agg(F.sum("times").alias("_told"))
+        rows = rows.unionByName(told, allowMissingColumns=True)
+        elsewhere = F.sum("_told").over(by_pair)
     # A pair in the corpus is divided by its first word's count; otherwise the second word's count is a factor.
     seen = F.col("_else") > 0
     first = F.coalesce("first", F.shiftright("pair", ID_BITS))
     second = F.coalesce("second", F.col("pair").bitwiseAND((1 << ID_BITS) - 1))
     looked_up = (
         rows.withColumn("_else", elsewhere)
-        .where("pair IS NOT NULL OR words IS NOT NULL")
+        .where("times IS NOT NULL OR words IS NOT NULL")
         .select(
             key,
             "words",
             F.when(seen, first).otherwise(second).alias("_word"),
             F.when(seen, -F.col("times")).otherwise(F.col("times")).alias("_times"),
-            F.coalesce("value", F.col("times") * F.when(seen, F.log("_else")).otherwise(F.lit(unseen))).alias("_part"),
+            F.coalesce("value", F.col("times") * F.when(seen, F.log("_else")).otherwise(F.lit(unseen)).cast("float")).alias("_part"),
         )
         .join(F.broadcast(ranked.select(F.col("code").alias("_word"), F.log("n").alias("_log"))), "_word", "left")
     )
-    # What needs no other word's count is one row for each key, dealt out evenly by a number that no word has.
+    # What needs no other word's count is one row for each key, dealt out evenly by a number that no word has. Few
+    # digits, here and in the logarithms, make for small shuffle files.
+    dealt = F.xxhash64(key).bitwiseAND(F.lit(0xFFFF))
     rare = F.col("_word") < 0
-    value = F.col("_part") + F.coalesce(F.col("_times") * F.col("_log"), F.lit(0.0))
+    value = F.col("_part") + F.coalesce(F.col("_times") * F.col("_log").cast("float"), F.lit(0.0))
     sums = looked_up.groupBy(key, F.when(rare, F.col("_word")).otherwise(dealt).alias("code")).agg(
         F.sum("words").alias("_words"), F.sum(value).alias("_value"), F.sum(F.when(rare, F.col("_times"))).alias("_times")
     )
