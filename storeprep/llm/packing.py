@@ -42,14 +42,14 @@ class WordTokenizer(dict):
 
     For tokenizers that drop white space and never join words across it: the ids of a text are then
     the ids of its words in order. Maps the UTF-8 bytes of a word to its ids as little-endian 32-bit
-    numbers.
+    numbers. A text that spells out a special token is encoded as a whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # The model's alphabet: printable bytes stand for themselves, the others follow from 256.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in plain]
@@ -62,7 +62,7 @@ class WordTokenizer(dict):
             letters, marks = match.groups()
             found = self._part(letters.lower()) + self._part(marks)
         else:
-            found = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            found = self._encoded(text)
         if len(self) < KEPT_WORDS and len(word) <= 60:
             self[word] = found
         return found
@@ -78,8 +78,13 @@ class WordTokenizer(dict):
         return found
 
     def ids(self, text: str | None) -> bytes:
+        if text and any(t in text for t in self.special):
+            return self._encoded(text)
         return b"".join(map(self.__getitem__, (text or "").encode("utf-8", "replace").split()))
 
+    def _encoded(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
 
 def best_fill(counts: dict[int, int], room: int) -> dict[int, int]:
     """The multiset of available lengths whose sum is largest without exceeding ``room``."""
@@ -109,14 +114,11 @@ class Packer:
         self.waiting: dict[int, list] = defaultdict(list)
         self.held = 0
 
-    def add(self, doc, size: int) -> Iterator[list[tuple]]:
-        whole = size - size % self.capacity
-        for start in range(0, whole, self.capacity):
-            yield [(doc, start, self.capacity)]
-        if size > whole:
-            self._keep((doc, whole, size - whole))
-            while self.held > self.pool:
-                yield self._fill()
+    def add(self, doc, start: int, length: int) -> Iterator[list[tuple]]:
+        """Take in a piece shorter than a sequence."""
+        self._keep((doc, start, length))
+        while self.held > self.pool:
+            yield self._fill()
 
     def finish(self) -> Iterator[list[tuple]]:
         """Pack all that waits, cutting pieces where no whole one fits."""
@@ -184,9 +186,9 @@ def pack_documents(
             nonlocal sequence_id
             for pieces in sequences:
                 offset = 0
-                for (doc, ids), start, length in pieces:
-                    cut = ids[4 * start : 4 * (start + length)]
-                    rows.append((doc, start, length, len(ids) // 4, sequence_id, offset, cut))
+                for (doc, ids, first, size), start, length in pieces:  # ids from the document's id ``first`` on
+                    cut = ids[4 * (start - first) : 4 * (start - first + length)]
+                    rows.append((doc, start, length, size, sequence_id, offset, cut))
                     offset += length
                 sequence_id += 1
 
@@ -200,8 +202,12 @@ def pack_documents(
         for batch in batches:
             arrow = [batch.schema.field(0), *[pa.field("", pa.int64())] * 5, pa.field("", pa.binary())]
             for doc, body in zip(batch.column(0), batch.column(1)):
-                ids = words.ids(body.as_py()) + end
-                place(packer.add((doc.as_py(), ids), len(ids) // 4))
+                doc, ids = doc.as_py(), words.ids(body.as_py()) + end
+                size = len(ids) // 4
+                whole = size - size % capacity
+                place([((doc, ids, 0, size), start, capacity)] for start in range(0, whole, capacity))
+                if size > whole:  # only the tail's ids wait with it
+                    place(packer.add((doc, ids[4 * whole :], whole, size), whole, size - whole))
                 if len(rows) >= 4096:
                     yield flush()
         place(packer.finish())

@@ -189,7 +189,10 @@ def test_packing_is_an_exact_round_trip(spark, odd):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
-    docs = odd.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    # Made-up texts that spell out special tokens, alone and inside a word.
+    special = [(50 + i, f"one {t.content} two{t.content}three") for i, t in enumerate(plain.get_added_tokens_decoder().values())]
+    docs = odd.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = docs.union(spark.createDataFrame(special, docs.schema))
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     pieces, places = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(docs, path).collect():
