@@ -7,8 +7,8 @@ picked, the rightmost of equal ones, and picks are kept with their positions. An
 A pick is one long: 33 bits of hash above 30 bits of position counted from the end, so that the
 smallest long of a window is the pick, ties included. 30 bits hold any position a string can have.
 
-A word is a Han character or a run of at most 20 other characters that are not blank, so text written
-without blanks has words too. Texts of fewer than ``GRAM`` words have one hash, of all their words. NULL, empty
+A word is what lies between blanks, if it has at most 20 characters. In scripts written without blanks, and in longer
+runs, each character is a word of its own, so that a passage gives the same words wherever it begins. Texts of fewer than ``GRAM`` words have one hash, of all their words. NULL, empty
 and blank texts have no picks. Everything is built-in column functions.
 """
 
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 GRAM = 3
 WINDOW = 8
 POSITION_BITS = 30
-WORDS = "\\p{IsHan}|[^ \\t-\\r\\p{IsHan}]{1,20}"
+# A character of a script that puts blanks between words.
+SPACED = "[^ \\t-\\r\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}]"
+WORDS = f"(?<!{SPACED}){SPACED}{{1,20}}+(?!{SPACED})|[^ \\t-\\r]"
 ROWS_PER_RANGE = 500
 MAX_RANGES = 10_000
 

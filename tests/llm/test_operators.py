@@ -230,6 +230,16 @@ def test_winnowing_guarantee_and_next_row(spark, odd):
     assert fingerprints.with_next(docs.where("false"), "doc_id", ["text", "picks"]).count() == 0
 
 
+def test_passages_without_blanks_match_at_any_offset(spark):
+    rng = random.Random(12)
+    kana = "".join(chr(rng.randint(0x3042, 0x3093)) for _ in range(200))
+    code = "".join(rng.choice("ACGT") for _ in range(200))  # an unbroken run of letters
+    rows = [(t, t[3:]) for t in (kana, code)] + [(kana, code)]
+    alike = fingerprints.likeness(fingerprints.winnow(F.col("a")), fingerprints.winnow(F.col("b")))
+    same, also, other = [r[0] for r in spark.createDataFrame(rows, "a string, b string").select(alike).collect()]
+    assert same > 0.9 and also > 0.9 and other == 0
+
+
 def rows_by_id(rows):
     return {r.doc_id: r.text for r in rows}
 
