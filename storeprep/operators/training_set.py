@@ -10,6 +10,8 @@ from .quality import all_present, load_then_figure, utc_day
 
 RECENT_DAYS = 28
 SERIES = ("store", "item")
+# Feed rows in one task, on average; each becomes up to five changes, which are sorted in memory.
+ROWS_PER_TASK = 250_000
 
 
 def training_rows(feed: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
@@ -23,9 +25,14 @@ def training_rows(feed: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
     A date's figure holds from the day after its load until the next load replaces it. Both ends become changes to
     running totals, so the history of a series is one running sum over its days, not a join of each day with all
     days before it.
+
+    Rows are dealt out once, by series, to as many tasks as the feed needs, so that a task's memory does not grow
+    with the feed.
     """
+    rows = feed.where(all_present() & F.col("loaded_at").isNotNull()).select("date", *SERIES, "sales", "loaded_at", "source_file")
+    tasks = -(-rows.count() // ROWS_PER_TASK) or 1
     loads = (
-        feed.where(all_present() & F.col("loaded_at").isNotNull())
+        rows.repartition(max(tasks, feed.sparkSession.sparkContext.defaultParallelism), *SERIES)
         .groupBy("date", *SERIES, utc_day(F.col("loaded_at")).alias("loaded"))
         .agg(F.max_by("sales", load_then_figure()).alias("sales"))
         .withColumn("known", F.date_add(F.greatest("loaded", "date"), 1))
