@@ -7,9 +7,11 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from storeprep.functions import png, resample
+from storeprep.operators import frames as frame_ops
 from storeprep.plans import frames as jobs
 from storeprep.plans import frames_sql as sql
 
@@ -333,3 +335,12 @@ def test_very_wide_png_decodes():
 def test_same_size_rgba_resize_keeps_samples():
     rgba = np.random.default_rng(1).integers(0, 256, (6, 5, 4), dtype=np.uint8)
     assert (resample.resize_frame(rgba, 5, 6) == rgba[..., :3]).all()
+
+
+def test_pixels_leave_a_task_in_small_batches(spark, monkeypatch):
+    files = spark.createDataFrame([], "file_name string, content binary")
+    monkeypatch.setattr(type(files), "mapInArrow", lambda self, run, schema: run)
+    image = make_png(np.full((400, 500, 3), 7), 2)  # 600 KB of pixels
+    batch = pa.RecordBatch.from_pydict({"file_name": [f"{i}.png" for i in range(20)], "content": [image] * 20})
+    out = list(frame_ops.decode_frames(files)(iter([batch])))
+    assert sum(b.num_rows for b in out) == 20 and max(b.nbytes for b in out) < 5 << 20
