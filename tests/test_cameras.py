@@ -146,6 +146,8 @@ def test_camera_folder_prep(spark, tmp_path):
     bad = spark.read.parquet(str(tmp_path / "work/quarantine")).collect()
     assert [(r["frame_idx"], r["reason"]) for r in bad] == [(2, "undecodable")]
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4
+    written = spark.read.option("recursiveFileLookup", "true").schema("rgb binary").parquet(str(tmp_path))
+    assert written.where("rgb IS NOT NULL").count() == 4  # pixels are written once
 
 
 def test_count_drift_by_hand(spark):
