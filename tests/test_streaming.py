@@ -84,3 +84,17 @@ def test_label_files_keep_their_order_across_splits(spark, scratch_dir):
     assert big == [(i + 1, f"f{i:04d}.png", float(i % 7)) for i in range(400)]
     small = sorted((r.row_no, r.frame_name, r["count"]) for r in rows if r.folder == "frames/store_4/cam_1")
     assert small == [(1, "z.png", None), (2, "a.png", 2.5)]
+
+
+def test_stream_frames_are_not_kept_while_they_are_saved(spark, scratch_dir, monkeypatch):
+    from storeprep.streaming.ingest import save_frames
+
+    red = make_png(np.full((3, 4, 3), (255, 0, 0)), 2)
+    contents = {"a.png": red, "b.png": b"junk, made up for the test", "c.png": b""}
+    rows = [(f"frames/store_1/cam_1/{n}", len(c), c) for n, c in contents.items()]
+    files = spark.createDataFrame(rows, "path string, length bigint, content binary")
+    monkeypatch.delattr(type(files), "persist")
+    save_frames(files, f"{scratch_dir}/out", f"{scratch_dir}/bad", 0, (2, 2))
+    assert [r.file_name for r in streaming.read_batches(spark, f"{scratch_dir}/out").collect()] == ["a.png"]
+    bad = streaming.read_batches(spark, f"{scratch_dir}/bad").collect()
+    assert sorted((r.file_name, r.reason) for r in bad) == [("b.png", "undecodable"), ("c.png", "empty")]
