@@ -344,3 +344,30 @@ def test_pixels_leave_a_task_in_small_batches(spark, monkeypatch):
     batch = pa.RecordBatch.from_pydict({"file_name": [f"{i}.png" for i in range(20)], "content": [image] * 20})
     out = list(frame_ops.decode_frames(files)(iter([batch])))
     assert sum(b.num_rows for b in out) == 20 and max(b.nbytes for b in out) < 5 << 20
+
+
+def _pixel_rows(spark, path):
+    """Rows with pixels in all Parquet files below a folder."""
+    return spark.read.option("recursiveFileLookup", "true").schema("rgb binary").parquet(path).where("rgb IS NOT NULL").count()
+
+
+def test_training_pairs_write_pixels_once(spark, scratch_dir):
+    pairs = jobs.frame_training_pairs(_files(spark), _labels(spark), f"{scratch_dir}/pairs", f"{scratch_dir}/work", size=(4, 3))
+    assert sorted((r.frame_idx, r.file_name, r.label) for r in pairs.collect()) == [(3, "f10.png", 3.0), (4, "f2.png", 4.0)]
+    assert _pixel_rows(spark, scratch_dir) == 2
+    bad = spark.read.parquet(f"{scratch_dir}/work/prepared/quarantine").collect()
+    assert {(r.frame_idx, r.reason) for r in bad} == {(0, "empty"), (2, "undecodable")}
+
+
+def test_decoding_tasks_follow_the_number_of_frames(spark):
+    image = make_png(np.full((2, 2, 1), 10), 0)
+    rows = [(f"frames/store_1/cam_1/{i}.png", dt.datetime(2025, 1, 1), len(image), image) for i in range(300)]
+    files = spark.createDataFrame(rows, "path string, modified_at timestamp, length bigint, content binary")
+    assert jobs.decode_listed(files).rdd.getNumPartitions() == 3
+
+
+def test_published_frames_write_pixels_once(spark, scratch_dir):
+    prepared = jobs.prepare_frames(_files(spark), _labels(spark), f"{scratch_dir}/work", size=(4, 3))
+    assert {r.folder: r.image_count for r in prepared.counts.collect()} == {f"frames/store_{n}/cam_1": c for n, c in ((1, 3), (2, 1), (9, 0))}
+    jobs.publish_frames(prepared, f"{scratch_dir}/frames")
+    assert _pixel_rows(spark, scratch_dir) == 4
