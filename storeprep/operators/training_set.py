@@ -29,7 +29,7 @@ def training_rows(feed: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
     Rows are dealt out once, by series, to as many tasks as the feed needs, so that a task's memory does not grow
     with the feed.
     """
-    rows = feed.where(all_present() & F.col("loaded_at").isNotNull()).select("date", *SERIES, "sales", "loaded_at", "source_file")
+    rows = feed.where(all_present() & F.col("loaded_at").isNotNull()).select("date", *SERIES, "sales", "loaded_at")
     tasks = -(-rows.count() // ROWS_PER_TASK) or 1
     loads = (
         rows.repartition(max(tasks, feed.sparkSession.sparkContext.defaultParallelism), *SERIES)

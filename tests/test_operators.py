@@ -43,7 +43,7 @@ def test_training_rows_use_as_many_tasks_as_the_feed_needs(spark, monkeypatch):
     from storeprep.operators import training_set
 
     monkeypatch.setattr(training_set, "ROWS_PER_TASK", 1)
-    loaded = "TIMESTAMP'2025-01-01' AS loaded_at, 'made-up.csv' AS source_file"
+    loaded = "TIMESTAMP'2025-01-01' AS loaded_at"
     feed = spark.range(40).selectExpr("DATE'2025-01-02' AS date", "1 AS store", "CAST(id AS INT) AS item", "5 AS sales", loaded)
     rows = training_set.training_rows(feed)
     assert rows.count() == 40 and rows.rdd.getNumPartitions() >= 40
