@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import Window
@@ -43,7 +44,7 @@ def test_training_rows_use_as_many_tasks_as_the_feed_needs(spark, monkeypatch):
     from storeprep.operators import training_set
 
     monkeypatch.setattr(training_set, "ROWS_PER_TASK", 1)
-    loaded = "TIMESTAMP'2025-01-01' AS loaded_at"
-    feed = spark.range(40).selectExpr("DATE'2025-01-02' AS date", "1 AS store", "CAST(id AS INT) AS item", "5 AS sales", loaded)
+    sold = [(dt.date(2025, 1, 2), 1, item, 5, dt.datetime(2025, 1, 1)) for item in range(40)]
+    feed = spark.createDataFrame(sold, "date date, store int, item int, sales int, loaded_at timestamp")
     rows = training_set.training_rows(feed)
     assert rows.count() == 40 and rows.rdd.getNumPartitions() >= 40
